@@ -12,6 +12,7 @@ from parkflow.operators import events as ev
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables
+from parkflow.streaming import events as stream_events
 
 STOCK_MESSAGE_COLUMNS = ["event_id", "message", "key", "shop_id", "delta", "active"]
 STOCK_MESSAGE_SCHEMA = ("event_id bigint, message string, key bigint, shop_id bigint, "
@@ -44,7 +45,10 @@ def product_outbox_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_outbox_job(spark: SparkSession, base: str) -> DataFrame:
-    return ev.stock_outbox(_events(spark, base))
+    """The stock outbox built by the streaming job over the change-event table."""
+    root = run_dir(spark, "stock_outbox")
+    return stream_events.run_stock_outbox(spark, base, Store(spark, root), f"{root}/checkpoint",
+                                          file_glob="change_event.parquet")
 
 
 def message_payloads_job(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +77,10 @@ def route_cases_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latch_case_sla_job(spark: SparkSession, base: str) -> DataFrame:
-    return ev.latch_case_sla(_events(spark, base))
+    """The case latch kept by the streaming job over the change-event table."""
+    root = run_dir(spark, "latch_case_sla")
+    return stream_events.run_case_latch(spark, base, Store(spark, root), f"{root}/checkpoint",
+                                        file_glob="change_event.parquet")
 
 
 def case_type_labels_job(spark: SparkSession, base: str) -> DataFrame:

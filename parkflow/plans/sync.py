@@ -82,12 +82,19 @@ def order_outcomes(orders: DataFrame, customers: DataFrame, entries: DataFrame)
         "outcome", F.when(F.col("ready"), F.lit("written")).otherwise(F.lit("held")))
 
 
-def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Run one incremental order sync against ``store``; returns one row per pending order."""
+def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
+                entries: DataFrame | None = None, run_tag: str = "run") -> DataFrame:
+    """Run one incremental order sync against ``store``; returns one row per pending order.
+
+    ``entries`` are the pending order entries to process (already fixed, e.g. one
+    micro-batch plus the entries of orders held earlier); by default all pending,
+    unacknowledged order entries of ``t.change_log`` are read.
+    """
     spark = t.spark
-    entries = read_pending(store, t.change_log, "order")
+    if entries is None:
+        entries = read_pending(store, t.change_log, "order")
     outcomes = order_outcomes(t.shop_order, t.shop_customer, entries)
-    outcomes_path = f"{store.root}/read/order_outcomes"
+    outcomes_path = f"{store.root}/read/order_outcomes_{run_tag}"
     outcomes.write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     written = outcomes.filter(F.col("outcome") == "written")
@@ -100,7 +107,7 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFram
     # Lines of written orders.
     lines = conform_order_lines(t.order_line).join(
         written.select(F.col("source_id").alias("order_id")), "order_id", "left_semi")
-    lines_path = f"{store.root}/order_line/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    lines_path = f"{store.root}/order_line/{run_tag}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     lines.write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
 
