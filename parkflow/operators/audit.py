@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.operators.util import bounded_broadcast
 
 # Entities whose audit is exported; system users are left out.
 AUDITED_ENTITIES = ("contact", "salesorder", "product", "incident", "email", "eventstock")
@@ -28,9 +27,9 @@ def mask_numbers(mask: Column) -> Column:
 def flatten_audit(audit: DataFrame, columns: DataFrame,
                   entities: Sequence[str] = AUDITED_ENTITIES) -> DataFrame:
     """One row per (audit record, changed column) with label, old and new value."""
-    catalogue = bounded_broadcast(columns.dropDuplicates(["entity", "number"]).select(
+    catalogue = columns.dropDuplicates(["entity", "number"]).select(
         "entity", F.col("number").alias("column_number"), F.col("name").alias("attribute"),
-        "label", "type"))
+        "label", "type")
     rows = (audit.filter(F.col("entity").isin(*entities))
             .select("audit_guid", "object_guid", "entity", "action", "user_name", "created_on",
                     "old_values", "new_values",

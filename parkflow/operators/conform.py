@@ -133,7 +133,7 @@ def conform_products(products: DataFrame) -> DataFrame:
         F.col("id").alias("family_id"))
     kinds = products.filter(F.col("type").isin(PRODUCT_TYPE_FAMILY, PRODUCT_TYPE_PRODUCT))
     is_product = F.col("type") == PRODUCT_TYPE_PRODUCT
-    joined = kinds.join(F.broadcast(families), kinds["parent_id"] == families["family_id"], "left")
+    joined = kinds.join(families, kinds["parent_id"] == families["family_id"], "left")
     return joined.select(
         F.col("id").alias("source_id"),
         F.when(is_product, F.lit("product")).otherwise(F.lit("family")).alias("kind"),

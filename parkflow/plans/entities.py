@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.functions.columns import age_years, clean_email
-from parkflow.functions.visit import visit_date
+from parkflow.functions.visit import with_visit_date
 from parkflow.operators import catalog, conform, orders as ord_ops, profiles, reconcile, subscriptions as subs
-from parkflow.operators.util import bounded_broadcast
 from parkflow.sources.tables import Tables
 
 # Category codes the CRM already knows.
@@ -46,8 +45,7 @@ def campaign_purchases(t: Tables, as_of: dt.datetime = CAMPAIGN_AS_OF,
     start = as_of - dt.timedelta(days=lookback_days)
     fam = t.product.filter((F.col("type") == 10) & F.col("name").isin(*families)).select(
         F.col("id").alias("parent_id"))
-    campaign_products = bounded_broadcast(
-        t.product.join(F.broadcast(fam), "parent_id", "left_semi").select(F.col("id").alias("product_id")))
+    campaign_products = t.product.join(fam, "parent_id", "left_semi").select(F.col("id").alias("product_id"))
     orders = (t.shop_order
               .filter((F.col("created_on") >= F.lit(start)) & (F.col("created_on") < F.lit(as_of))
                       & F.col("status").isin(20, 30))
@@ -61,12 +59,12 @@ def campaign_purchases(t: Tables, as_of: dt.datetime = CAMPAIGN_AS_OF,
                    .select(clean_email("email").alias("email")).filter(F.col("email").isNotNull())
                    .distinct())
     buyers = t.shop_customer.select(F.col("id").alias("customer_id"), clean_email("email").alias("email"))
-    visit = visit_date(F.col("attributes_xml"), F.lit(as_of.date()))
-    return (orders.join(first_line, "order_id")
-            .join(buyers, "customer_id")
-            .join(subscribers, "email", "left_semi")
+    chosen = (orders.join(first_line, "order_id")
+              .join(buyers, "customer_id")
+              .join(subscribers, "email", "left_semi"))
+    return (with_visit_date(chosen, "attributes_xml", F.lit(as_of.date()))
             .select("order_id", "email", F.to_date("created_on").alias("purchase_date"),
-                    visit["visit_date"].alias("visit_date")))
+                    F.col("visit.visit_date").alias("visit_date")))
 
 
 # Jobs over a folder of tables.
