@@ -177,3 +177,14 @@ def list_member_export_job(spark: SparkSession, base: str) -> DataFrame:
 
 def campaign_purchases_job(spark: SparkSession, base: str) -> DataFrame:
     return campaign_purchases(Tables(spark, base))
+
+
+# Largest message file the CRM import accepts, in rows.
+EXPORT_BATCH_ROWS = 250
+
+
+def export_batches_job(spark: SparkSession, base: str) -> DataFrame:
+    from parkflow.session import run_dir
+    from parkflow.sources.sinks import export_batches
+    load = conform.conform_orders(Tables(spark, base).shop_order).drop("customer_id")
+    return export_batches(load, run_dir(spark, "order_batches"), EXPORT_BATCH_ROWS)

@@ -18,6 +18,8 @@ JOBS = {
     "visit_dates": reports.visit_dates_job,
     "order_rollup": reports.order_rollup_job,
     "previous_visits": reports.previous_visits_job,
+    "write_report_csv": reports.write_report_csv_job,
+    "export_batches": entities.export_batches_job,
     "sync_orders": sync.sync_orders_job,
     "acknowledge_changes": sync.acknowledge_changes_job,
     "sync_outcome_log": sync.sync_outcome_log_job,
