@@ -37,9 +37,7 @@ def incremental_audit_export(t: Tables, store: Store, mark: dt.datetime | None =
     audit = t.audit_entry
     if mark is not None:
         audit = audit.filter(F.col("created_on") > F.lit(mark))
-    path = f"{store.root}/read/audit_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    audit.write.parquet(path)
-    audit = t.spark.read.schema(audit.schema).parquet(path)
+    audit = store.fixed("audit_read", audit)
     new_mark = audit.agg(F.max("created_on").alias("m")).collect()[0]["m"]
     flat = flatten_audit(audit, t.audit_column).select(*EXPORT_COLUMNS)
     if new_mark is None:

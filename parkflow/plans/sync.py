@@ -64,10 +64,7 @@ def acknowledged(store: Store) -> DataFrame:
 
 def read_pending(store: Store, log: DataFrame, entity: str, excluded=()) -> DataFrame:
     """Pending entries of ``entity`` not yet acknowledged, fixed by writing them to the store."""
-    entries = ch.pending_entries(log, entity, excluded, acknowledged(store))
-    path = f"{store.root}/read/{entity}"
-    entries.write.mode("overwrite").parquet(path)
-    return store.spark.read.schema(entries.schema).parquet(path)
+    return store.fixed(f"pending_{entity}", ch.pending_entries(log, entity, excluded, acknowledged(store)))
 
 
 def order_outcomes(orders: DataFrame, customers: DataFrame, entries: DataFrame) -> DataFrame:
@@ -94,9 +91,7 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     if entries is None:
         entries = read_pending(store, t.change_log, "order")
     outcomes = order_outcomes(t.shop_order, t.shop_customer, entries)
-    outcomes_path = f"{store.root}/read/order_outcomes_{run_tag}"
-    outcomes.write.mode("overwrite").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
+    outcomes = store.fixed(f"order_outcomes_{run_tag}", outcomes)
     written = outcomes.filter(F.col("outcome") == "written")
 
     # Orders: merge the patches of written orders into the current target version.
@@ -214,14 +209,10 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
     """Run one incremental customer sync; returns the contacts written."""
     spark = t.spark
     changes = customer_changes(t, store)
-    changes_path = f"{store.root}/read/customer_changes"
-    changes.write.mode("overwrite").parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
+    changes = store.fixed("customer_changes", changes)
     candidates = customer_rows(t).join(changes.select("customer_id").distinct(), "customer_id")
     ok = F.col("email").isNotNull() & F.col("account_number").isNotNull()
-    rows_path = f"{store.root}/read/customer_rows"
-    candidates.withColumn("_ok", ok).write.mode("overwrite").parquet(rows_path)
-    candidates = spark.read.parquet(rows_path)
+    candidates = store.fixed("customer_rows", candidates.withColumn("_ok", ok))
     good = candidates.filter("_ok").drop("_ok")
     bad = candidates.filter(~F.col("_ok"))
 
@@ -247,9 +238,7 @@ ORIGIN_TAGGED = ("order", "customer", "product", "newslettersubscription")
 def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Apply pending shop deletions: state 1 in each target table; acknowledge the tombstones."""
     tomb = ch.tombstones(t.change_log)
-    path = f"{store.root}/read/tombstones"
-    tomb.write.mode("overwrite").parquet(path)
-    tomb = t.spark.read.parquet(path)
+    tomb = store.fixed("tombstones", tomb)
     targets = {
         "order": conform_orders(t.shop_order).select("source_id", F.lit(0).alias("state")),
         "customer": conform_customers(t.shop_customer).select("source_id", "state"),

@@ -41,6 +41,17 @@ class Store:
                 return False
             raise
 
+    def fixed(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a new folder of this run and return it read back.
+
+        Used to fix the set of rows a step reads (for example the log entries that
+        will be acknowledged) and to cut a long lineage. Each call gets its own
+        folder, so a result returned earlier is never overwritten.
+        """
+        path = f"{self.root}/read/{name}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # Append-only tables.
 
     def append(self, table: str, df: DataFrame) -> None:

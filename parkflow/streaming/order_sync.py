@@ -54,9 +54,7 @@ def process_batch(t: Tables, store: Store, batch: DataFrame, batch_id: int,
     still_open = store.current("open_entries", log_schema)
     entries = (fresh.unionByName(still_open).dropDuplicates(["id"])
                .join(acknowledged(store).select(F.col("log_id").alias("id")), "id", "left_anti"))
-    path = f"{store.root}/read/batch_{batch_id}"
-    entries.write.mode("overwrite").parquet(path)
-    entries = spark.read.schema(log_schema).parquet(path)
+    entries = store.fixed(f"batch_{batch_id}", entries)
 
     outcomes = sync_orders(t, store, as_of, entries=entries, run_tag=f"batch{batch_id}")
     held = outcomes.filter(F.col("outcome") == "held").select(F.col("order_id").alias("entity_id"))
