@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from parkflow.operators.audit import flatten_audit, render_audit_values
 from parkflow.session import run_dir
+from parkflow.sources.scans import high_water_mark, scan_after_mark
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables
 
@@ -34,11 +35,8 @@ def incremental_audit_export(t: Tables, store: Store, mark: dt.datetime | None =
     """
     if mark is None and use_stored_mark:
         mark = stored_mark(store)
-    audit = t.audit_entry
-    if mark is not None:
-        audit = audit.filter(F.col("created_on") > F.lit(mark))
-    audit = store.fixed("audit_read", audit)
-    new_mark = audit.agg(F.max("created_on").alias("m")).collect()[0]["m"]
+    audit = store.fixed("audit_read", scan_after_mark(t.audit_entry, "created_on", mark))
+    new_mark = high_water_mark(audit, "created_on")
     flat = flatten_audit(audit, t.audit_column).select(*EXPORT_COLUMNS)
     if new_mark is None:
         return flat.withColumn("new_mark", F.lit(None).cast("timestamp")).limit(0)

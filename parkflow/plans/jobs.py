@@ -25,6 +25,7 @@ JOBS = {
     "sync_outcome_log": sync.sync_outcome_log_job,
     "children_of_accepted": sync.children_of_accepted_job,
     "sync_customers": sync.sync_customers_job,
+    "sync_catalog": sync.sync_catalog_job,
     "soft_delete_records": sync.soft_delete_records_job,
     "pending_changes": sync.pending_changes_job,
     "split_changes": sync.split_changes_job,

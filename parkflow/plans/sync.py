@@ -313,3 +313,86 @@ def require_parent_job(spark: SparkSession, base: str) -> DataFrame:
 def changed_attribute_owners_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ch.changed_attribute_owners(t.change_log, t.customer_attribute, t.shop_customer)
+
+
+PRODUCT_TARGET_COLUMNS = ["kind", "parent_id", "name", "price", "stock", "sales_from", "sales_to",
+                          "published", "state"]
+PRODUCT_TARGET_SCHEMA = T.StructType([
+    T.StructField("source_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("parent_id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("price", MONEY), T.StructField("stock", T.IntegerType()),
+    T.StructField("sales_from", T.TimestampType()), T.StructField("sales_to", T.TimestampType()),
+    T.StructField("published", T.BooleanType()), T.StructField("state", T.IntegerType())])
+PRICE_ITEM_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()), T.StructField("product_id", T.LongType()),
+    T.StructField("price_list", T.StringType()), T.StructField("price", MONEY)])
+LINK_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()),
+                            T.StructField("other_id", T.LongType())])
+SUMMARY_SCHEMA = "step int, target_table string, action string, rows bigint"
+
+
+def sync_catalog(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Catalogue sync in dependency order; returns one row per step and action with its row count.
+
+    1. families, then products (products clear missing values, families leave them);
+    2. a base price item for each newly added product (insert-only);
+    3. discount links (multiset diff) and store links (published products only);
+    4. acknowledgement of the product log entries read.
+    The initial CRM link state is the ``crm`` side of ``product_link``.
+    """
+    from parkflow.operators import catalog, conform, reconcile
+    spark = t.spark
+    entries = read_pending(store, t.change_log, "product", (ch.SYNC_WRITER_ID,))
+    flags = store.fixed("product_flags", ch.split_changes(entries, t.product))
+    conformed = conform.conform_products(t.product).join(
+        catalog.product_states(t.product, t.product_link), F.col("source_id") == F.col("product_id")
+    ).drop("product_id")
+    changed = conformed.join(flags.select(F.col("product_id").alias("source_id")), "source_id", "left_semi")
+    summary = []
+
+    target = store.current("product", PRODUCT_TARGET_SCHEMA)
+    for step, kind in ((1, "family"), (2, "product")):
+        patch = changed.filter(F.col("kind") == kind)
+        target = store.publish("product", upsert(target, patch, "source_id", PRODUCT_TARGET_COLUMNS,
+                                                 clear_flag="cleared"))
+        summary.append((step, "product", f"upsert {kind}", patch.count()))
+
+    added = flags.filter("added").select("product_id")
+    items = conform.price_list_items(t.product).join(added, "product_id", "left_semi")
+    current_items = store.current("price_list_item", PRICE_ITEM_SCHEMA)
+    new_items = items.join(current_items.select("item_id"), "item_id", "left_anti")
+    store.publish("price_list_item", current_items.unionByName(new_items))
+    summary.append((3, "price_list_item", "insert", new_items.count()))
+
+    links = t.product_link
+    for step, kind, other, diff in (
+            (4, "discount", "discount_id", "multiset"), (5, "store", "store_id", "set")):
+        current = store.current(f"{kind}_link", LINK_SCHEMA)
+        if current.limit(1).count() == 0:
+            current = reconcile.link_pairs(links, kind, "crm", "other_id")
+        if diff == "multiset":
+            wanted = reconcile.link_pairs(links, kind, "shop", "other_id")
+            delta = reconcile.reconcile_multiset(wanted, current, ["product_id", "other_id"])
+            added_n = delta.agg(F.sum("to_add")).first()[0] or 0
+            removed_n = delta.agg(F.sum("to_remove")).first()[0] or 0
+            # After the adds and removes, the CRM holds the wanted multiset.
+            new_state = wanted
+        else:
+            delta = reconcile.reconcile_links(links, t.product,
+                                              kind, "other_id", published_only=True)
+            added_n = delta.filter(F.col("action") == "add").count()
+            removed_n = delta.filter(F.col("action") == "remove").count()
+            new_state = delta.filter(F.col("action") != "remove").select("product_id", "other_id")
+        store.publish(f"{kind}_link", new_state)
+        summary += [(step, f"{kind}_link", "add", int(added_n)), (step, f"{kind}_link", "remove", int(removed_n))]
+
+    now = _ts(as_of)
+    acks = entries.select(F.col("id").alias("log_id"), F.lit("product").alias("table"),
+                          now.alias("acknowledged_on"))
+    store.append("acknowledged", acks)
+    summary.append((6, "change_log", "acknowledge", entries.count()))
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+def sync_catalog_job(spark: SparkSession, base: str) -> DataFrame:
+    return sync_catalog(Tables(spark, base), _store(spark, "sync_catalog"))
