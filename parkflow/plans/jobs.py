@@ -72,6 +72,9 @@ JOBS = {
     "knowledge_articles": events.knowledge_articles_job,
     "check_contacts": events.check_contacts_job,
     "check_date_ranges": events.check_date_ranges_job,
+    "conform_event_stock": events.conform_event_stock_job,
+    "conform_price_calendar": events.conform_price_calendar_job,
+    "conform_blackouts": events.conform_blackouts_job,
 }
 
 
