@@ -29,9 +29,9 @@ def pivot_attributes(attributes: DataFrame, keys: Sequence[str] = PROFILE_KEYS)
 
 
 def customer_names(attributes: DataFrame) -> DataFrame:
-    """``customer_id, first_name, last_name, company`` trimmed, blank as null."""
+    """``customer_id, first_name, last_name, company``: greatest value of each key, trimmed."""
     names = pivot_attributes(attributes, ("FirstName", "LastName", "Company"))
-    return names.select("customer_id", *[blank_as_null(c).alias(c)
+    return names.select("customer_id", *[F.trim(c).alias(c)
                                          for c in ("first_name", "last_name", "company")])
 
 
@@ -47,8 +47,8 @@ def contacts(customers: DataFrame) -> DataFrame:
 
 
 def full_name(first: str = "first_name", last: str = "last_name", email: str = "email"):
-    """First and last name joined by a space, else the email, else null."""
-    names = F.concat_ws(" ", F.col(first), F.col(last))
+    """First and last name joined by a space, else the email, else null. Blank names are missing."""
+    names = F.concat_ws(" ", blank_as_null(first), blank_as_null(last))
     return F.coalesce(F.nullif(names, F.lit("")), F.col(email))
 
 
