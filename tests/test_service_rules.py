@@ -183,3 +183,37 @@ def test_exchange_log_types_and_missing_reply(spark):
            for r in exchange_log(reqs, resp).collect()}
     assert got == {1: ("information", "ok", None, 20.0), 2: ("exception", None, "boom", 5.0),
                    3: ("exception", None, "no response", None)}
+
+
+def test_view_product_sets_first_condition_and_skips(spark):
+    from parkflow.operators.views import view_product_sets
+    views = spark.createDataFrame([
+        (1, "A", '<fetch><filter><condition attribute="statecode" value="0"/>'
+                 '<condition attribute="productid" operator="in"><value>{AB}</value><value>{cd}</value></condition>'
+                 '<condition attribute="productid"><value>{ZZ}</value></condition></filter></fetch>'),
+        (2, "B", '<fetch><condition attribute="productid" operator="eq" value="{X1}"/></fetch>'),
+        (3, "C", '<fetch><condition attribute="productid"><value>{Q}</value>'),
+        (4, "A", '<fetch><condition attribute="productid"><value>{Z}</value></condition></fetch>'),
+        (5, "D", '<fetch><condition attribute="name" value="x"/></fetch>'),
+        (6, "E", '<fetch><condition attribute="productid">{P}tail</condition></fetch>'),
+        (7, "F", None)], "id bigint, name string, query_xml string")
+    products = spark.createDataFrame([("ab", 7), ("X1", 8)], "product_guid string, product_id bigint")
+    got = sorted((r["offering"], r["position"], r["product_guid"], r["product_id"])
+                 for r in view_product_sets(views, products).collect())
+    assert got == [("A", 0, "AB", 7), ("A", 1, "cd", None), ("B", 0, "X1", 8), ("E", 0, "P", None)]
+
+
+def test_event_stock_details_inner_joins_and_primary_code(spark):
+    from parkflow.operators.stock import event_stock_details
+    stock = spark.createDataFrame([(1, 10, 5, 0, 0, True, 1), (2, 20, 5, 0, 0, True, 1), (3, 30, 5, 0, 0, True, 1)],
+                                  "stock_id bigint, event_id bigint, quantity int, used int, reserved int, "
+                                  "active boolean, segment bigint")
+    events = spark.createDataFrame([(10, 100, 1, TS, TS), (20, 200, 1, TS, TS), (30, 100, 9, TS, TS)],
+                                   "event_id bigint, event_type_id bigint, resource_id bigint, starts timestamp, "
+                                   "off_sale timestamp")
+    types = spark.createDataFrame([(100, "Tour"), (200, "Walk")], "event_type_id bigint, event_type string")
+    codes = spark.createDataFrame([(1001, 100), (1002, 100)], "code bigint, event_type_id bigint")
+    resources = spark.createDataFrame([(1, "Boat")], "resource_id bigint, resource string")
+    got = sorted((r["stock_id"], r["code"], r["primary_code"])
+                 for r in event_stock_details(stock, events, types, codes, resources).collect())
+    assert got == [(1, 1001, False), (1, 1002, True)]
