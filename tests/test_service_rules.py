@@ -217,3 +217,16 @@ def test_event_stock_details_inner_joins_and_primary_code(spark):
     got = sorted((r["stock_id"], r["code"], r["primary_code"])
                  for r in event_stock_details(stock, events, types, codes, resources).collect())
     assert got == [(1, 1001, False), (1, 1002, True)]
+
+
+def test_dependent_codes_cascade(spark):
+    from parkflow.operators.locations import check_dependent_codes
+    rows = spark.createDataFrame([(1, 1, 10, 100), (2, 1, 20, 200), (3, 9, 10, 100), (4, 1, 10, 999),
+                                  (5, None, 10, 100)], "line_id bigint, park bigint, area bigint, sub_area bigint")
+    parks = spark.createDataFrame([(1,), (2,)], "park bigint")
+    areas = spark.createDataFrame([(1, 10), (2, 20)], "park bigint, area bigint")
+    subs = spark.createDataFrame([(10, 100), (20, 200)], "area bigint, sub_area bigint")
+    got = {r["line_id"]: (r["park"], r["area"], r["sub_area"], r["changed"])
+           for r in check_dependent_codes(rows, parks, areas, subs).collect()}
+    assert got == {1: (1, 10, 100, False), 2: (1, None, None, True), 3: (None, None, None, True),
+                   4: (1, 10, None, True), 5: (None, None, None, True)}
