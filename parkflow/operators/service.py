@@ -32,8 +32,12 @@ def refund_customers(refunds: DataFrame, cases: DataFrame, attributes: DataFrame
     ``refunds``: ``id, case_id, amount``; ``cases``: ``case_id, customer_id`` (the
     current case rows); names come from the customer attributes. The case columns
     are null when the case is missing and the name is null when the case has no
-    customer or the customer no name.
+    customer or the customer no name. Only the attributes of the cases' customers
+    are pivoted: refunds are few next to the profile table.
     """
+    needed = refunds.select("case_id").join(cases.select("case_id", F.col("customer_id").alias("entity_id")),
+                                            "case_id").select("entity_id")
+    attributes = attributes.join(needed, "entity_id", "left_semi")
     names = customer_names(attributes).select(
         "customer_id", F.nullif(F.concat_ws(" ", blank_as_null("first_name"), blank_as_null("last_name")),
                                 F.lit("")).alias("customer_name"))
