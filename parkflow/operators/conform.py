@@ -161,6 +161,21 @@ def price_list_items(products: DataFrame) -> DataFrame:
     )
 
 
+def group_price_items(group_prices: DataFrame) -> DataFrame:
+    """Price-group items (``id, product_id, price_group_id, price``) keyed by ``stable_guid(id)``.
+
+    The product and price group are set only when positive and the price only
+    when not negative, so a bad value leaves the CRM's field unset. Rows without a
+    positive id are dropped.
+    """
+    return group_prices.filter(F.col("id") > 0).select(
+        stable_guid(F.col("id").cast("string")).alias("item_id"), F.col("id").alias("source_id"),
+        F.when(F.col("product_id") > 0, F.col("product_id")).alias("product_id"),
+        F.when(F.col("price_group_id") > 0, F.col("price_group_id")).alias("price_group"),
+        F.when(F.col("price") >= 0, F.col("price")).cast(MONEY).alias("price"),
+    )
+
+
 def gender_code(c):
     return map_codes(c, GENDER_CODES).cast("int")
 

@@ -230,3 +230,15 @@ def test_dependent_codes_cascade(spark):
            for r in check_dependent_codes(rows, parks, areas, subs).collect()}
     assert got == {1: (1, 10, 100, False), 2: (1, None, None, True), 3: (None, None, None, True),
                    4: (1, 10, None, True), 5: (None, None, None, True)}
+
+
+def test_group_price_items_keys_and_unset_values(spark):
+    from parkflow.operators.conform import group_price_items
+    rows = spark.createDataFrame([(1, 10, 2, M("5")), (2, 0, 0, M("-1")), (0, 10, 2, M("1"))],
+                                 "id bigint, product_id bigint, price_group_id bigint, price decimal(18,4)")
+    got = {r["source_id"]: (r["item_id"], r["product_id"], r["price_group"], r["price"])
+           for r in group_price_items(rows).collect()}
+    key = spark.range(1).select(stable_guid(F.lit("1"))).first()[0]
+    assert got == {1: (key, 10, 2, M("5")), 2: (got[2][0], None, None, None)}
+    # The key of id 1 is the MD5 of "1" laid out as a .NET GUID.
+    assert key == "3842cac4-b9a0-8223-0dcc-509a6f75849b"
