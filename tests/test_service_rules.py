@@ -242,3 +242,43 @@ def test_group_price_items_keys_and_unset_values(spark):
     assert got == {1: (key, 10, 2, M("5")), 2: (got[2][0], None, None, None)}
     # The key of id 1 is the MD5 of "1" laid out as a .NET GUID.
     assert key == "3842cac4-b9a0-8223-0dcc-509a6f75849b"
+
+
+def test_config_lookup_first_value_or_empty(spark):
+    from parkflow.operators.config import config_lookup
+    config = spark.createDataFrame([(2, "G", "K", "b,c", 0), (1, "G", "K", "a", 0), (3, "G", "E", "", 0)],
+                                   "id bigint, group string, key string, value string, state int")
+    requests = spark.createDataFrame([("G", "K"), ("G", "E"), ("G", "X")], "group string, key string")
+    got = {r["key"]: (r["value"], r["values"]) for r in config_lookup(requests, config).collect()}
+    assert got == {"K": ("a", ["a"]), "E": ("", []), "X": ("", [])}
+
+
+def test_report_recipients_active_split_and_resolved(spark):
+    from parkflow.operators.config import report_recipients
+    config = spark.createDataFrame([(1, "WRS_REPORTS", "Tour", " A@x.org,new@x.org, ", 0),
+                                    (2, "WRS_REPORTS", "Boat", "a@x.org", 1),
+                                    (3, "OTHER", "Tour", "a@x.org", 0)],
+                                   "id bigint, group string, key string, value string, state int")
+    customers = spark.createDataFrame([(5, "u", "a@x.org", None, True, False, 1, 0, 0, TS)], SCHEMAS["shop_customer"])
+    got = sorted((r["report_key"], r["position"], r["email"], r["created"], r["reason"])
+                 for r in report_recipients(config, customers).collect())
+    assert got == [("Tour", 0, "a@x.org", False, None), ("Tour", 1, "new@x.org", True, None),
+                   ("Tour", 2, None, False, "blank address")]
+
+
+def test_sender_queue_later_rule_wins(spark):
+    from parkflow.operators.config import sender_queues
+    emails = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "email_id bigint, author string")
+    members = spark.createDataFrame([("a", "GE"), ("a", "Members"), ("b", "GE")], "user string, team string")
+    rules = spark.createDataFrame([(1, "GE", "Enquiry"), (2, "Members", "Membership")],
+                                  "seq int, team string, queue string")
+    got = {r["email_id"]: r["queue"] for r in sender_queues(emails, members, rules).collect()}
+    assert got == {1: "Membership", 2: "Enquiry", 3: None}
+
+
+def test_currencies_keyed_by_name_without_base(spark):
+    from parkflow.operators.config import conform_currencies
+    rows = spark.createDataFrame([(1, "EUR ", "eur", M("1")), (2, "EUR", "XXX", M("2")), (3, "USD", "usd", M("0")),
+                                  (4, "SGD", "sgd", M("1"))], "id bigint, name string, code string, rate decimal(18,4)")
+    got = {r["name"]: (r["symbol"], r["rate"], r["source_id"]) for r in conform_currencies(rows, "SGD").collect()}
+    assert got == {"EUR": ("EUR", M("1"), 1), "USD": ("USD", None, 3)}
