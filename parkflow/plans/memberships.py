@@ -1,6 +1,6 @@
 """Membership sync: passes, then co-members of the passes written, then bookings.
 
-Each step merges its written rows into a versioned target table of the store and
+Each step merges its written rows into a bucketed target table of the store and
 returns one outcome row per source row, so a failed row is visible, never lost.
 """
 
@@ -58,9 +58,9 @@ def sync_memberships(passes: DataFrame, co_members: DataFrame, bookings: DataFra
     holders = resolve_pass_holders(passes, known)
     conformed = store.fixed("passes", conform_passes(passes, holders, zone))
     written = conformed.filter(F.col("outcome") == "written")
-    merged = upsert(store.current("membership", PASS_SCHEMA), written.select("source_id", *PASS_COLUMNS),
-                    "source_id", PASS_COLUMNS)
-    merged = store.publish("membership", merged)
+    store.merge_bucketed("membership", written.select("source_id", *PASS_COLUMNS), "source_id", PASS_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "source_id", PASS_COLUMNS))
+    merged = store.current_bucketed("membership", PASS_SCHEMA)
     created = (written.filter("member_created")
                .join(holders.select(F.col("pass_id").alias("source_id"), "email"), "source_id")
                .select(F.col("member_contact_id").alias("contact_id"), "email", "first_name", "last_name")
@@ -76,10 +76,9 @@ def sync_memberships(passes: DataFrame, co_members: DataFrame, bookings: DataFra
         F.when(F.col("outcome") == "rejected", F.col("reason"))
          .when(F.col("_pass_known").isNull(), F.lit("pass not in target")).alias("reason"))
     members = store.fixed("co_members", members)
-    store.publish("co_member", upsert(store.current("co_member", CO_MEMBER_SCHEMA),
-                                      members.filter(F.col("outcome") == "written")
-                                      .select("source_id", *CO_MEMBER_COLUMNS),
-                                      "source_id", CO_MEMBER_COLUMNS))
+    store.merge_bucketed("co_member", members.filter(F.col("outcome") == "written")
+                         .select("source_id", *CO_MEMBER_COLUMNS), "source_id", CO_MEMBER_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "source_id", CO_MEMBER_COLUMNS))
 
     booked = conform_bookings(bookings).join(
         known.select("customer_id", F.lit(True).alias("_customer_known")), "customer_id", "left")
@@ -87,8 +86,8 @@ def sync_memberships(passes: DataFrame, co_members: DataFrame, bookings: DataFra
         "*", F.when(F.col("_customer_known"), F.lit("written")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(F.col("_customer_known").isNull(), F.lit("customer not in target")).alias("reason"))
     booked = store.fixed("bookings", booked.drop("_customer_known"))
-    store.publish("booking", upsert(store.current("booking", BOOKING_SCHEMA),
-                                    booked.filter(F.col("outcome") == "written").select("source_id", *BOOKING_COLUMNS),
-                                    "source_id", BOOKING_COLUMNS))
+    store.merge_bucketed("booking", booked.filter(F.col("outcome") == "written").select("source_id", *BOOKING_COLUMNS),
+                         "source_id", BOOKING_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "source_id", BOOKING_COLUMNS))
     return (_outcomes(conformed, "pass").unionByName(_outcomes(members, "co_member"))
             .unionByName(_outcomes(booked, "booking")))

@@ -94,10 +94,9 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     outcomes = store.fixed(f"order_outcomes_{run_tag}", outcomes)
     written = outcomes.filter(F.col("outcome") == "written")
 
-    # Orders: merge the patches of written orders into the current target version.
-    target = store.current("order", ORDER_TARGET_SCHEMA)
-    merged = upsert(target, written.select("source_id", *ORDER_COLUMNS), "source_id", ORDER_COLUMNS)
-    store.publish("order", merged)
+    # Orders: merge the patches of written orders into the buckets of the target they touch.
+    store.merge_bucketed("order", written.select("source_id", *ORDER_COLUMNS), "source_id", ORDER_TARGET_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "source_id", ORDER_COLUMNS))
 
     # Lines of written orders.
     lines = conform_order_lines(t.order_line).join(
@@ -216,9 +215,9 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
     good = candidates.filter("_ok").drop("_ok")
     bad = candidates.filter(~F.col("_ok"))
 
-    target = store.current("contact", CONTACT_SCHEMA)
-    store.publish("contact", upsert(target, good, "customer_id", CONTACT_COLUMNS,
-                                    replace=CONTACT_COLUMNS))
+    store.merge_bucketed("contact", good, "customer_id", CONTACT_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "customer_id", CONTACT_COLUMNS,
+                                                   replace=CONTACT_COLUMNS))
     now = _ts(as_of)
     store.append("error_log", bad.select(
         now.alias("created_on"), F.lit("contact").alias("target_table"),

@@ -3,13 +3,16 @@
 Plain Parquet has no ``MERGE``, so a merged table is written as a new version
 folder and then published by appending one row to the table's version list;
 readers take the latest published version. A version is never overwritten while
-it can be read. Logs and acknowledgements are append-only tables.
+it can be read. Large keyed targets are *bucketed* by key hash instead: a merge
+rewrites only the buckets its patches touch and a bucket manifest points each
+bucket at its latest files. Logs and acknowledgements are append-only tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,24 @@ VERSIONS_SCHEMA = T.StructType([
     T.StructField("published_on", T.TimestampType()),
 ])
 
+BUCKETS_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("published_on", T.TimestampType()),
+])
+
+# Key-hash buckets of a bucketed table. Fixed for the life of a table: rows are
+# found by recomputing the bucket of their key.
+DEFAULT_BUCKETS = 64
+
+_BUCKET_COL = "_bucket"
+
+
+def key_bucket(key: str, buckets: int):
+    """Bucket of a key column: a stable 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 class Store:
     """Tables under one root folder (on a cluster: a folder every executor can reach)."""
@@ -86,3 +107,51 @@ class Store:
             [(version, path, dt.datetime.now(dt.timezone.utc))], VERSIONS_SCHEMA)
         self.append(f"{table}/_versions", row.coalesce(1))
         return self.spark.read.schema(df.schema).parquet(path)
+
+    # Bucketed tables: a merge rewrites only the buckets its patches touch.
+
+    def _latest_buckets(self, table: str) -> dict[int, str]:
+        manifest = self.read(f"{table}/_buckets", BUCKETS_SCHEMA)
+        latest = (manifest.groupBy("bucket")
+                  .agg(F.max_by("path", F.struct("published_on", "version")).alias("path")).collect())
+        return {r["bucket"]: r["path"] for r in latest if r["path"]}
+
+    def current_bucketed(self, table: str, schema: T.StructType) -> DataFrame:
+        """All rows of a bucketed table: the latest version of every bucket."""
+        paths = sorted(self._latest_buckets(table).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def merge_bucketed(self, table: str, patches: DataFrame, key: str, schema: T.StructType,
+                       merge: Callable[[DataFrame, DataFrame], DataFrame],
+                       buckets: int = DEFAULT_BUCKETS) -> None:
+        """Merge ``patches`` into a bucketed table, rewriting only the buckets they touch.
+
+        Rows live in buckets by ``key_bucket(key)``. The touched bucket numbers (at
+        most ``buckets`` of them) are read on the driver; only those buckets' latest
+        files are read, ``merge(old_rows, patches)`` is written as a new version of
+        them, and the manifest then points those buckets at it. Untouched buckets
+        keep their files, so the cost of a merge follows the patch, not the table.
+        A version written but not yet in the manifest is never read.
+        """
+        bucket = key_bucket(key, buckets)
+        touched = sorted(r[0] for r in patches.select(bucket.alias("b")).distinct().collect())
+        if not touched:
+            return
+        latest = self._latest_buckets(table)
+        old_paths = [latest[b] for b in touched if b in latest]
+        old = (self.spark.read.schema(schema).parquet(*old_paths) if old_paths
+               else self.spark.createDataFrame([], schema))
+        merged = merge(old, patches).withColumn(_BUCKET_COL, bucket)
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path(table)}/data/{version}"
+        (merged.repartition(_BUCKET_COL).write.mode("errorifexists")
+         .partitionBy(_BUCKET_COL).parquet(path))
+        marker = f"/{_BUCKET_COL}="
+        written = {int(f.split(marker, 1)[1].split("/", 1)[0])
+                   for f in self.spark.read.parquet(path).inputFiles() if marker in f}
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(b, version, f"{path}/{_BUCKET_COL}={b}" if b in written else None, now) for b in touched]
+        self.append(f"{table}/_buckets", self.spark.createDataFrame(rows, BUCKETS_SCHEMA).coalesce(1))
+
