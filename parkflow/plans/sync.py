@@ -94,7 +94,7 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     outcomes = store.fixed(f"order_outcomes_{run_tag}", outcomes)
     written = outcomes.filter(F.col("outcome") == "written")
 
-    # Orders: merge the patches of written orders into the buckets of the target they touch.
+    # Orders: merge the patches of written orders into the key ranges of the target they touch.
     store.merge_bucketed("order", written.select("source_id", *ORDER_COLUMNS), "source_id", ORDER_TARGET_SCHEMA,
                          lambda old, patch: upsert(old, patch, "source_id", ORDER_COLUMNS))
 

@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, so a merged table is written as a new version
 folder and then published by appending one row to the table's version list;
 readers take the latest published version. A version is never overwritten while
-it can be read. Large keyed targets are *bucketed* by key hash instead: a merge
+it can be read. Large keyed targets are *bucketed* by key range instead: a merge
 rewrites only the buckets its patches touch and a bucket manifest points each
 bucket at its latest files. Logs and acknowledgements are append-only tables.
 """
@@ -25,22 +25,23 @@ VERSIONS_SCHEMA = T.StructType([
 ])
 
 BUCKETS_SCHEMA = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("bucket", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_on", T.TimestampType()),
 ])
 
-# Key-hash buckets of a bucketed table. Fixed for the life of a table: rows are
-# found by recomputing the bucket of their key.
-DEFAULT_BUCKETS = 64
+# Keys per bucket of a bucketed table. Shop ids grow with time and changes fall
+# mostly on recent rows, so key ranges keep a batch's patches in few buckets; a
+# bucket holds at most this many keys, which bounds the work of one task.
+DEFAULT_BUCKET_WIDTH = 1_000_000
 
 _BUCKET_COL = "_bucket"
 
 
-def key_bucket(key: str, buckets: int):
-    """Bucket of a key column: a stable 64-bit hash modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def key_bucket(key: str, width: int):
+    """Bucket of a key column: the key range of ``width`` keys it falls in."""
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
 
 
 class Store:
@@ -125,17 +126,18 @@ class Store:
 
     def merge_bucketed(self, table: str, patches: DataFrame, key: str, schema: T.StructType,
                        merge: Callable[[DataFrame, DataFrame], DataFrame],
-                       buckets: int = DEFAULT_BUCKETS) -> None:
+                       width: int = DEFAULT_BUCKET_WIDTH) -> None:
         """Merge ``patches`` into a bucketed table, rewriting only the buckets they touch.
 
-        Rows live in buckets by ``key_bucket(key)``. The touched bucket numbers (at
-        most ``buckets`` of them) are read on the driver; only those buckets' latest
+        Rows live in key-range buckets (``key_bucket(key, width)``); the width must
+        stay the same for the life of a table. The touched bucket numbers (one per
+        key range in the patch) are read on the driver; only those buckets' latest
         files are read, ``merge(old_rows, patches)`` is written as a new version of
         them, and the manifest then points those buckets at it. Untouched buckets
         keep their files, so the cost of a merge follows the patch, not the table.
         A version written but not yet in the manifest is never read.
         """
-        bucket = key_bucket(key, buckets)
+        bucket = key_bucket(key, width)
         touched = sorted(r[0] for r in patches.select(bucket.alias("b")).distinct().collect())
         if not touched:
             return

@@ -53,7 +53,7 @@ def test_export_keeps_explicit_nulls(spark, sf01):
 
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark):
-    """Made-up rows: a merge of two keys leaves every other bucket's files in place."""
+    """Made-up rows: a merge of three keys leaves every other key range's files in place."""
     from pyspark.sql import functions as F
 
     from parkflow.operators.merge import upsert
@@ -66,14 +66,15 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     def merge(old, patch):
         return upsert(old, patch, "source_id", ["total"])
 
-    store.merge_bucketed("t", first, "source_id", first.schema, merge, buckets=8)
+    store.merge_bucketed("t", first, "source_id", first.schema, merge, width=25)
     before = set(store.current_bucketed("t", first.schema).inputFiles())
     patch = spark.createDataFrame([(5, 7), (500, 9), (6, None)], schema)
-    store.merge_bucketed("t", patch, "source_id", first.schema, merge, buckets=8)
+    store.merge_bucketed("t", patch, "source_id", first.schema, merge, width=25)
     rows = {r["source_id"]: r["total"] for r in store.current_bucketed("t", first.schema).collect()}
     assert len(rows) == 201 and rows[5] == 7 and rows[500] == 9 and rows[6] == 1 and rows[7] == 1
-    touched = {r[0] for r in patch.select(key_bucket("source_id", 8)).collect()}
+    touched = {r[0] for r in patch.select(key_bucket("source_id", 25)).collect()}
     after = set(store.current_bucketed("t", first.schema).inputFiles())
     kept = before & after
     assert kept and all(f"_bucket={b}" not in f for f in kept for b in touched)
-    assert all(any(f"_bucket={b}" in f for f in kept) for b in set(range(8)) - touched)
+    assert touched == {0, 20}
+    assert all(any(f"_bucket={b}" in f for f in kept) for b in set(range(9)) - touched)
