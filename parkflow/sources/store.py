@@ -76,8 +76,11 @@ class Store:
 
     # Append-only tables.
 
-    def append(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(table))
+    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(table))
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """An append-only table, or an empty one with ``schema`` before the first append."""
