@@ -48,10 +48,35 @@ def pending_entries(log: DataFrame, entity: str,
                        & ~F.col("updated_by_id").isin(*writers)
                        & entity_is(entity)))
     if acknowledged is not None:
-        pending = pending.join(acknowledged.select(F.col("log_id").alias("id")), "id", "left_anti")
+        pending = not_acknowledged(pending, acknowledged)
     return pending
 
 
+# Log ids per range of the acknowledgement table.
+ACK_RANGE_WIDTH = 1_000_000
+
+
+def log_range(c: Column) -> Column:
+    """Range of a log id in the acknowledgement table's partitioning."""
+    return F.floor(c / F.lit(ACK_RANGE_WIDTH)).cast("bigint")
+
+
+def not_acknowledged(entries: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    """Log entries whose id is not in ``acknowledged`` (``log_id``, optionally ``log_range``).
+
+    When the acknowledgements are partitioned by ``log_range``, the check joins on
+    the range too, as a left outer join with a null test: that lets dynamic
+    partition pruning read only the ranges the entries fall in, so the check does
+    not grow with the whole acknowledgement history.
+    """
+    if "log_range" not in acknowledged.columns:
+        return entries.join(acknowledged.select(F.col("log_id").alias("id")), "id", "left_anti")
+    acks = acknowledged.select(F.col("log_id").alias("_ack_id"), F.col("log_range").alias("_ack_range")).distinct()
+    joined = entries.join(acks, (entries["id"] == acks["_ack_id"]) & (log_range(entries["id"]) == acks["_ack_range"]),
+                          "left_outer")
+    return joined.filter(F.col("_ack_id").isNull()).select(*entries.columns)
+
+
 def pending_keys(entries: DataFrame) -> DataFrame:
     """One row per entity id of pending entries, with count and first/last log id."""
     return (entries.groupBy(F.col("entity_id").alias("source_id"))

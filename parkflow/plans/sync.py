@@ -58,8 +58,18 @@ def _ts(value: dt.datetime):
     return F.lit(value).cast("timestamp")
 
 
+ACK_STORED_SCHEMA = T.StructType([*ACK_SCHEMA.fields, T.StructField("log_range", T.LongType())])
+
+
 def acknowledged(store: Store) -> DataFrame:
-    return store.read("acknowledged", ACK_SCHEMA)
+    """Acknowledged log ids, with the ``log_range`` they are partitioned by."""
+    return store.read("acknowledged", ACK_STORED_SCHEMA)
+
+
+def append_acknowledged(store: Store, acks: DataFrame) -> None:
+    """Append acknowledgements (``log_id, table, acknowledged_on``), partitioned by log-id range."""
+    store.append("acknowledged", acks.withColumn("log_range", ch.log_range(F.col("log_id"))),
+                 partition_by=["log_range"])
 
 
 def read_pending(store: Store, log: DataFrame, entity: str, excluded=()) -> DataFrame:
@@ -125,7 +135,7 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     acks = (entries.join(written.select(F.col("source_id").alias("entity_id")), "entity_id", "left_semi")
             .select(F.col("id").alias("log_id"), F.lit("order").alias("table"),
                     now.alias("acknowledged_on")))
-    store.append("acknowledged", acks)
+    append_acknowledged(store, acks)
 
     counts = lines.groupBy("order_id").agg(F.countDistinct("line_id").alias("line_count"))
     return (outcomes.join(counts, outcomes["source_id"] == counts["order_id"], "left")
@@ -224,7 +234,7 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
         F.col("customer_id").alias("entity_id"), F.lit("error").alias("kind"),
         F.when(F.col("email").isNull(), F.lit("email required"))
          .otherwise(F.lit("account number required")).alias("message")))
-    store.append("acknowledged", changes.join(good.select("customer_id"), "customer_id", "left_semi")
+    append_acknowledged(store, changes.join(good.select("customer_id"), "customer_id", "left_semi")
                  .select("log_id", F.lit("contact").alias("table"), now.alias("acknowledged_on")))
     return good
 
@@ -248,7 +258,7 @@ def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) ->
     ids = (t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull())
            .select(F.col("id").alias("log_id"), F.lower("entity_name").alias("table"),
                    now.alias("acknowledged_on")))
-    store.append("acknowledged", ids)
+    append_acknowledged(store, ids)
     return tomb.select("entity", "entity_id", F.lit(1).alias("state"),
                        F.when(F.col("entity").isin(*ORIGIN_TAGGED), F.lit("shop")).alias("origin_tag"),
                        "last_log_id")
@@ -388,7 +398,7 @@ def sync_catalog(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFra
     now = _ts(as_of)
     acks = entries.select(F.col("id").alias("log_id"), F.lit("product").alias("table"),
                           now.alias("acknowledged_on"))
-    store.append("acknowledged", acks)
+    append_acknowledged(store, acks)
     summary.append((6, "change_log", "acknowledge", entries.count()))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 

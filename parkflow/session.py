@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI semantics, adaptive execution
-# with skew-join splitting, and no web UI.
+# with skew-join splitting, partition pruning at run time also when the filtering
+# side is not broadcast (acknowledgement ranges), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -52,8 +52,7 @@ def process_batch(t: Tables, store: Store, batch: DataFrame, batch_id: int,
     log_schema = SCHEMAS["change_log"]
     fresh = ch.pending_entries(batch, "order")
     still_open = store.current("open_entries", log_schema)
-    entries = (fresh.unionByName(still_open).dropDuplicates(["id"])
-               .join(acknowledged(store).select(F.col("log_id").alias("id")), "id", "left_anti"))
+    entries = ch.not_acknowledged(fresh.unionByName(still_open).dropDuplicates(["id"]), acknowledged(store))
     entries = store.fixed(f"batch_{batch_id}", entries)
 
     outcomes = sync_orders(t, store, as_of, entries=entries, run_tag=f"batch{batch_id}")
