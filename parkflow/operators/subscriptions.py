@@ -25,6 +25,10 @@ def discover_categories(subscriptions: DataFrame, known: Sequence[str]) -> DataF
             .select("code_key", "n.code", "n.description"))
 
 
+# Subscription ids per part of the ordered category list of one email.
+ORDERED_PART_IDS = 100_000
+
+
 def subscribed_categories(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """Per contact email, the category codes of its active subscriptions in id order."""
     emails = contacts(customers).select("email").distinct()
@@ -32,9 +36,15 @@ def subscribed_categories(subscriptions: DataFrame, customers: DataFrame) -> Dat
             .select(clean_email("email").alias("email"), "id", blank_as_null("category").alias("code"))
             .filter(F.col("email").isNotNull() & F.col("code").isNotNull())
             .join(emails, "email", "left_semi"))
-    ordered = F.array_sort(F.collect_list(F.struct("id", "code")))
-    return rows.groupBy("email").agg(
-        F.array_join(F.transform(ordered, lambda e: e["code"]), ",").alias("categories"))
+    # Two stages, so a hot email is not collected whole into one task: each id
+    # range of an email is joined on its own, then the parts are joined in order.
+    part = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "code"))),
+                                    lambda e: e["code"]), ",")
+    parts = (rows.groupBy("email", F.floor(F.col("id") / F.lit(ORDERED_PART_IDS)).alias("_part"))
+             .agg(F.min("id").alias("_first"), part.alias("_text")))
+    ordered = F.array_sort(F.collect_list(F.struct("_first", "_text")))
+    return parts.groupBy("email").agg(
+        F.array_join(F.transform(ordered, lambda e: e["_text"]), ",").alias("categories"))
 
 
 def get_or_create_contacts(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:

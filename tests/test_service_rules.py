@@ -282,3 +282,18 @@ def test_currencies_keyed_by_name_without_base(spark):
                                   (4, "SGD", "sgd", M("1"))], "id bigint, name string, code string, rate decimal(18,4)")
     got = {r["name"]: (r["symbol"], r["rate"], r["source_id"]) for r in conform_currencies(rows, "SGD").collect()}
     assert got == {"EUR": ("EUR", M("1"), 1), "USD": ("USD", None, 3)}
+
+
+def test_subscribed_categories_in_id_order_across_parts(spark, monkeypatch):
+    from parkflow.operators import subscriptions as subs
+    monkeypatch.setattr(subs, "ORDERED_PART_IDS", 2)
+    signups = spark.createDataFrame(
+        [(i, None, None, "hot@x.org" if i != 4 else " HOT@x.org", True, 1, "web", code, None, TS)
+         for i, code in [(9, "KIDS"), (1, "NEWS"), (5, "NEWS"), (4, "EVENTS"), (2, " "), (7, "news"), (3, "KIDS")]]
+        + [(8, None, None, "cold@x.org", False, 1, "web", "NEWS", None, TS)],
+        SCHEMAS["subscription"])
+    customers = spark.createDataFrame([(1, "u", "hot@x.org", None, True, False, 1, 0, 0, TS),
+                                       (2, "v", "cold@x.org", None, True, False, 1, 0, 0, TS)],
+                                      SCHEMAS["shop_customer"])
+    got = {r["email"]: r["categories"] for r in subs.subscribed_categories(signups, customers).collect()}
+    assert got == {"hot@x.org": "NEWS,KIDS,EVENTS,NEWS,news,KIDS"}
