@@ -18,18 +18,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
-from parkflow.llm.text import NOT_SPACE, span_hashes, word_spans
+from parkflow.llm.text import NOT_SPACE, ragged, span_hashes, word_spans
 
 #: White space outside ASCII.
 _WIDE_SPACE = ["\x85", "\xa0", "\u1680", *map(chr, range(0x2000, 0x200B)), "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices of all elements of the runs that begin at `starts`."""
-    ends = np.cumsum(lengths)
-    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

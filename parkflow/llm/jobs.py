@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkflow.llm.decontaminate import contamination_report
 from parkflow.llm.packing import pack_documents
 from parkflow.llm.record_files import id_checksums, read_token_files, write_token_files
+from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.token_counts import count_tokens
 from parkflow.llm.url_rules import judge_urls
 from parkflow.session import run_dir
@@ -51,3 +53,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut and packed into windows of 1024 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that an earlier place has too."""
+    kept = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")

@@ -10,8 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parkflow.llm.encoding import ragged
-from parkflow.llm.text import slices, span_hashes, sums, word_spans
+from parkflow.llm.text import ragged, slices, span_hashes, sums, word_spans
 
 _NONE = np.iinfo(np.int32).max
 #: Texts are cut at spaces and line ends, which no piece of more than one character holds inside.
