@@ -11,6 +11,7 @@ from parkflow.llm.decontaminate import contamination_report
 from parkflow.llm.packing import pack_documents
 from parkflow.llm.record_files import id_checksums, read_token_files, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
+from parkflow.llm.suffix_dedup import remove_repeated_bytes
 from parkflow.llm.token_counts import count_tokens
 from parkflow.llm.url_rules import judge_urls
 from parkflow.session import run_dir
@@ -59,3 +60,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 words or more that an earlier place has too."""
     kept = remove_repeated_passages(read_table(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes or more that an earlier document has too."""
+    kept = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
