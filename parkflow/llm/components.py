@@ -1,0 +1,32 @@
+"""Connected components of a link table, by stars that shrink to one per component."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """Tie the neighbours of every node to the least of them: the larger ones, or the smaller ones and the node."""
+    near = links.select("a", "b") if not large else links.select("a", "b").unionByName(links.selectExpr("b as a", "a as b"))
+    least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    tied = near.join(least, "a").where("b > a" if large else "b != least").selectExpr("b as a", "least as b")
+    return (tied if large else tied.unionByName(least.selectExpr("a", "least as b"))).where("a != b").distinct()
+
+
+def components(links: DataFrame, folder: str) -> DataFrame:
+    """(id, component) for every id that occurs in the links a, b; component is its least connected id.
+
+    Each round is written below `folder`, so lost executors cost one round at most. Rounds grow with
+    the logarithm of the longest chain. A node with many links is reduced before it is shuffled.
+    """
+    spark = links.sparkSession
+    links.selectExpr("greatest(a, b) as a", "least(a, b) as b").where("a != b").distinct().write.parquet(f"{folder}/0")
+    state, turn = None, 0
+    while True:
+        links = spark.read.parquet(f"{folder}/{turn}")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            return links.selectExpr("a as id", "b as component").unionByName(links.selectExpr("b as id", "b as component").distinct())
+        state, turn = now, turn + 1
+        _star(_star(links, True), False).write.parquet(f"{folder}/{turn}")

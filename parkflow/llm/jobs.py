@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm.decontaminate import contamination_report
+from parkflow.llm.ngram_join import similar_components
 from parkflow.llm.packing import pack_documents
 from parkflow.llm.record_files import id_checksums, read_token_files, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
@@ -66,3 +67,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 50 bytes or more that an earlier document has too."""
     kept = remove_repeated_bytes(read_table(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of near copies that it belongs to."""
+    return similar_components(read_table(spark, folder, "documents"), run_dir(spark, "similar-documents"))
