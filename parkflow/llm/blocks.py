@@ -19,15 +19,27 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 6 << 20
 
 
-def to_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """doc_id, text and block, and the number of blocks. Null ids come after all others."""
+def to_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES, carry: bool = False) -> tuple[DataFrame, int]:
+    """doc_id, text and block, and the number of blocks. Null ids come after all others.
+
+    With carry, a column `others` holds the columns of docs but the text.
+    """
+    rows, n, assign = block_ranges(docs, doc_id, text, block_bytes)
+    if carry:
+        others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+        rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"), others.alias("others"))
+    return assign(rows), n
+
+
+def block_ranges(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int, Callable[[DataFrame], DataFrame]]:
+    """doc_id and text, the number of blocks, and a function that adds the block to a table with a doc_id."""
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     place = F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)).cast("double")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-total // block_bytes))
     cuts = sorted(set(rows.select(place.alias("place")).approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
     cut = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="place", outputCol="at")
-    return cut.transform(rows.withColumn("place", place)).select("doc_id", "text", F.col("at").cast("int").alias("block")), n
+    return rows, n, lambda table: cut.transform(table.withColumn("place", place)).withColumn("block", F.col("at").cast("int")).drop("place", "at")
 
 
 def in_order(docs: pa.Table) -> pa.Table:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm.decontaminate import contamination_report
+from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import similar_components
 from parkflow.llm.packing import pack_documents
+from parkflow.llm.quality import quality_report
 from parkflow.llm.record_files import id_checksums, read_token_files, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import remove_repeated_bytes
@@ -72,3 +74,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of near copies that it belongs to."""
     return similar_components(read_table(spark, folder, "documents"), run_dir(spark, "similar-documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdict of every document."""
+    return quality_report(read_table(spark, folder, "documents"), run_dir(spark, "quality"))
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, folder, "documents"), good)

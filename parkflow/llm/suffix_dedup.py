@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parkflow.llm.blocks import ask, deal, in_order, to_blocks, with_answers
 from parkflow.llm.text import mix, ragged, slices, window_starts
@@ -227,6 +228,22 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
     text is empty. Rows with equal ids are not repeats of each other. Null ids come last.
     """
     blocks, n = to_blocks(docs, doc_id, text)
+    return _remove(blocks, n, size, None)
+
+
+def drop_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without the strings that `remove_repeated_bytes` removes.
+
+    Characters that would be cut apart go as a whole. A document of which only white space is left goes;
+    one that lost nothing stays as it is, a null text included.
+    """
+    blocks, n = to_blocks(docs, doc_id, text, carry=True)
+    kept = _remove(blocks, n, size, blocks.schema["others"].dataType.simpleString())
+    whole = kept.where(F.expr("n_removed = 0 or kept_text rlike '[^ \\\\t-\\\\r]'"))
+    return whole.select(*[F.col("kept_text").alias(c) if c == text else F.col(f"others.`{c}`") for c in docs.columns])
+
+
+def _remove(blocks: DataFrame, n: int, size: int, others: str | None) -> DataFrame:
     rules = ByteRules(size, n)
     codes = ask(blocks, None, rules.ask_segments, rules.judge_segments, n)
     masks = ask(blocks, codes, rules.ask_texts, rules.judge_texts, n)
@@ -245,7 +262,11 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         removed, spans = (np.concatenate([[0], np.cumsum(x)])[own.rows] for x in (gone, first))
         kept = own.text[~gone].tobytes()
         offsets = own.rows - removed
-        return pa.table({"doc_id": docs["doc_id"], "n_bytes": np.diff(own.rows), "n_removed": np.diff(removed), "n_spans": np.diff(spans),
-                         "kept": pa.array([kept[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())})
-
-    return with_answers(blocks, answers, work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        out = {"doc_id": docs["doc_id"], "n_bytes": np.diff(own.rows), "n_removed": np.diff(removed), "n_spans": np.diff(spans)}
+        texts = [kept[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        if others is None:
+            return pa.table({**out, "kept": pa.array(texts, pa.binary())})
+        null = docs["text"].is_null().to_pylist()
+        return pa.table({**out, "kept_text": pa.array([None if x else t.decode("utf-8", "ignore") for t, x in zip(texts, null)], pa.string()), "others": docs["others"]})
+
+    return with_answers(blocks, answers, work, "doc_id long, n_bytes long, n_removed long, n_spans long, " + ("kept binary" if others is None else f"kept_text string, others {others}"))
