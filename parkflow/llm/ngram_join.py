@@ -15,8 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.blocks import ask, deal, flags, in_order, shared_keys, to_blocks, with_answers
@@ -179,18 +178,14 @@ def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int
     links = saved(links, "near")
     parts = components(links, f"{folder}/near-parts")
 
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for part in _chunks(batches, GROUP):
-            own = part["part"].to_pylist()
-            one = own[0] if len(set(own)) == 1 else None
-            group = pa.table({"group": pa.array([number] * len(own), pa.int64()), "only": pa.array([one] * len(own), pa.int64())})
-            yield from pa.table({**dict(zip(group.column_names, group.columns)), **{c: part[c] for c in ("id", "part", "tokens")}}).combine_chunks().to_batches()
-            number += 1
-
-    placed = sets.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).select("id", "part", "tokens", "low")
-    groups = saved(placed.repartitionByRange("part", "low", "id").sortWithinPartitions("part", "low", "id").select("id", "part", "tokens")
-                   .mapInArrow(grouped, "group long, only long, id long, part long, tokens binary"), "groups")
+    # Sorted rows are numbered across partitions, so every group but the last is full.
+    placed = sets.join(parts, "id", "left").select("id", "low", F.coalesce("component", "id").alias("part"))
+    placed = saved(placed.repartitionByRange("part", "low", "id").sortWithinPartitions("part", "low", "id").select("id", "part", F.monotonically_increasing_id().alias("row")), "order")
+    slot, before = F.shiftright("row", 33).alias("slot"), Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(slot).agg(F.count("*").alias("rows")).select("slot", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    numbered = placed.select("id", "part", "row", slot).join(offsets, "slot").selectExpr("id", "part", f"(offset + (row & {2**33 - 1})) div {GROUP} as group")
+    only = numbered.groupBy("group").agg(F.when(F.min("part") == F.max("part"), F.min("part")).alias("only"))
+    groups = saved(numbered.join(only, "group").join(sets.select("id", "tokens"), "id").select("group", "only", "id", "part", "tokens"), "groups")
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Similar sets share one of their first n-grams in any common order: all but 80 %, and one more.
