@@ -31,12 +31,12 @@ def to_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block
     return assign(rows), n
 
 
-def block_ranges(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int, Callable[[DataFrame], DataFrame]]:
+def block_ranges(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES, least: int = 1) -> tuple[DataFrame, int, Callable[[DataFrame], DataFrame]]:
     """doc_id and text, the number of blocks, and a function that adds the block to a table with a doc_id."""
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     place = F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)).cast("double")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(1, -(-total // block_bytes))
+    n = max(least, -(-total // block_bytes))
     cuts = sorted(set(rows.select(place.alias("place")).approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
     cut = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="place", outputCol="at")
     return rows, n, lambda table: cut.transform(table.withColumn("place", place)).withColumn("block", F.col("at").cast("int")).drop("place", "at")
