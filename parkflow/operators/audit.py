@@ -20,7 +20,7 @@ AUDITED_ENTITIES = ("contact", "salesorder", "product", "incident", "email", "ev
 def mask_numbers(mask: Column) -> Column:
     """Distinct integer tokens of a comma-separated mask; other tokens are skipped."""
     tokens = F.transform(F.split(F.coalesce(mask, F.lit("")), ","),
-                         lambda x: F.when(F.trim(x).rlike(r"^[0-9]{1,9}$"), F.trim(x).cast("int")))
+                         lambda x: F.trim(x).try_cast("int"))
     return F.array_distinct(F.filter(tokens, lambda x: x.isNotNull()))
 
 

@@ -9,7 +9,7 @@ from parkflow.functions.columns import clean_email, stable_guid
 from parkflow.operators.profiles import contacts
 
 # Configuration group that lists the recipients of each daily report.
-REPORTS_GROUP = "WRS_REPORTS"
+REPORTS_GROUP = "REPORTS"
 
 
 def config_lookup(requests: DataFrame, config: DataFrame) -> DataFrame:

@@ -79,8 +79,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def of(events: DataFrame, entity: str, ops: Sequence[str]) -> DataFrame:
-    return events.filter((F.col("entity") == entity) & F.col("op").isin(*ops))
+def of(events: DataFrame, entity: str, ops: Sequence[str], repeats: bool = False) -> DataFrame:
+    """Events of one entity and some operations, redeliveries removed unless ``repeats``.
+
+    The filter comes first, so it reaches the scan and only what is left is shuffled.
+    """
+    found = events.filter((F.col("entity") == entity) & F.col("op").isin(*ops))
+    return found if repeats else distinct_events(found)
 
 
 def outbound_filter(events: DataFrame) -> DataFrame:
@@ -90,8 +95,7 @@ def outbound_filter(events: DataFrame) -> DataFrame:
         pairs += [F.lit(entity), F.array(*[F.lit(f) for f in fields])]
     watched = F.try_element_at(F.create_map(*pairs), F.col("entity"))
     hits = F.array_sort(F.array_intersect(F.col("changed"), watched))
-    return (distinct_events(events)
-            .filter((F.col("op") == "update") & from_crm() & watched.isNotNull())
+    return (distinct_events(events.filter((F.col("op") == "update") & from_crm() & F.col("entity").isin(*WATCHED_FIELDS)))
             .select("event_id", "entity", "key", "seq", hits.alias("watched_changed"))
             .filter(F.size("watched_changed") > 0))
 
@@ -100,7 +104,7 @@ def contact_outbox(events: DataFrame) -> DataFrame:
     """Contact messages for the shop: CRM-made or not yet synced contacts."""
     origin = F.trim(after("origin"))
     fires = (origin.isNull() | (origin == "") | (F.lower(origin) == "crm")) | ~has_shop_id()
-    rows = (of(distinct_events(events), "contact", ["create", "update"]).filter(fires)
+    rows = (of(events, "contact", ["create", "update"]).filter(fires)
             .select("event_id", "key",
                     F.when(has_shop_id(), "update").otherwise("create").alias("action"),
                     F.when(has_shop_id(), shop_id()).alias("shop_id"),
@@ -110,7 +114,7 @@ def contact_outbox(events: DataFrame) -> DataFrame:
 
 def product_outbox(events: DataFrame) -> DataFrame:
     """Publish messages on a state change, description messages on a description change."""
-    base = of(distinct_events(events), "product", ["update"]).filter(from_crm())
+    base = of(events, "product", ["update"]).filter(from_crm())
     status = F.when(has_shop_id(), "ok").otherwise("error")
     messages = F.array(
         F.when(changed_has("state"), F.struct(
@@ -132,7 +136,7 @@ def stock_outbox(events: DataFrame) -> DataFrame:
 
     Each message carries its event id so that a delta is applied exactly once.
     """
-    base = of(distinct_events(events), "event_stock", ["update"]).filter(from_crm())
+    base = of(events, "event_stock", ["update"]).filter(from_crm())
     messages = F.array(
         F.when(changed_has("quantity"), F.struct(
             F.lit("adjust").alias("message"),
@@ -158,7 +162,7 @@ def decode_payloads(payloads: DataFrame, schema: str) -> DataFrame:
 
 def blackout_outbox(events: DataFrame) -> DataFrame:
     """Blackout range messages; an edit takes priority over a deletion."""
-    base = of(distinct_events(events), "blackout_range", ["create", "update"]).filter(from_crm())
+    base = of(events, "blackout_range", ["create", "update"]).filter(from_crm())
     edit = changed_any(["name", "date_from", "date_to", "calendar_id"])
     delete = changed_has("state") & F.coalesce(after("state") == "1", F.lit(False))
     action = (F.when((F.col("op") == "create") | ~has_shop_id(), "create")
@@ -172,7 +176,7 @@ def blackout_outbox(events: DataFrame) -> DataFrame:
 
 def price_calendar_outbox(events: DataFrame, zone: str = "+08:00") -> DataFrame:
     """Price calendar messages with the date as a date in the park's zone."""
-    base = (of(distinct_events(events), "price_calendar", ["update"])
+    base = (of(events, "price_calendar", ["update"])
             .filter(from_crm() & changed_any(["date", "price_list_id", "park_id"])))
     ts = F.trim(after("date")).try_cast("timestamp")
     return base.select("event_id", shop_id().alias("shop_id"),
@@ -182,7 +186,7 @@ def price_calendar_outbox(events: DataFrame, zone: str = "+08:00") -> DataFrame:
 
 
 def subscription_outbox(events: DataFrame) -> DataFrame:
-    base = (of(distinct_events(events), "subscription", ["create", "update"])
+    base = (of(events, "subscription", ["create", "update"])
             .filter(changed_any(["email", "subscribed"])))
     return base.select("event_id", "key", F.lower(F.trim(after("email"))).alias("email"),
                        F.coalesce(after("subscribed") == "true", F.lit(False)).alias("subscribed"))
@@ -190,7 +194,7 @@ def subscription_outbox(events: DataFrame) -> DataFrame:
 
 def route_cases(events: DataFrame) -> DataFrame:
     """Incoming mail to service mailboxes as cases; the first matching rule wins."""
-    mails = of(distinct_events(events), "email", ["create"]).filter(after("direction") == "incoming")
+    mails = of(events, "email", ["create"]).filter(after("direction") == "incoming")
     first = mails.groupBy(F.col("key").alias("email_key")).agg(
         F.min_by(F.struct("ts", "after"), "seq").alias("e"))
     recipients = F.coalesce(F.col("e.after")["recipients"], F.lit(""))
@@ -221,7 +225,8 @@ def latch_case_sla(events: DataFrame) -> DataFrame:
     Conditional ``min_by``/``max_by`` on ``seq``: a partial aggregate whose state
     is one small row per case, in batch and in a streaming aggregation alike.
     """
-    cases = of(distinct_events(events), "service_case", ["create", "update"])
+    # Copies of an event change no minimum or maximum, and a stream would have to keep every event id.
+    cases = of(events, "service_case", ["create", "update"], repeats=True)
     kind = case_type_of(F.col("after"))
     origin = F.col("after")["origin_code"]
     settled = F.trim(origin).isin("1", "2", "3")
@@ -236,7 +241,7 @@ def latch_case_sla(events: DataFrame) -> DataFrame:
 
 def latest_images(events: DataFrame, entity: str) -> DataFrame:
     """The latest event of each key; keys whose latest event is a delete are gone."""
-    latest = (of(distinct_events(events), entity, ["create", "update", "delete"])
+    latest = (of(events, entity, ["create", "update", "delete"])
               .groupBy("key").agg(F.max_by(F.struct("op", "after", "ts"), "seq").alias("l")))
     return latest.filter(F.col("l.op") != "delete").select("key", F.col("l.after").alias("after"))
 
@@ -250,7 +255,7 @@ def case_type_labels(events: DataFrame) -> DataFrame:
 
 def knowledge_articles(events: DataFrame, excluded_senders: Sequence[str] = (NO_REPLY_SENDER,)) -> DataFrame:
     """Outgoing mail with a real body from an allowed sender as published articles."""
-    mails = of(distinct_events(events), "email", ["create", "update"])
+    mails = of(events, "email", ["create", "update"])
     status = after("status")
     ok = ((after("direction") == "outgoing")
           & blank_as_null(after("body")).isNotNull()
@@ -268,7 +273,7 @@ def knowledge_articles(events: DataFrame, excluded_senders: Sequence[str] = (NO_
 
 def check_contacts(events: DataFrame) -> DataFrame:
     """New contacts without email or phone, or with an email of a contact synced with the shop."""
-    creates = (of(distinct_events(events), "contact", ["create"])
+    creates = (of(events, "contact", ["create"])
                .groupBy("key").agg(F.min_by("after", "seq").alias("after")))
     known = (latest_images(events, "contact").filter(has_shop_id())
              .select(clean_email(after("email")).alias("email"), F.col("key").alias("known_key"))

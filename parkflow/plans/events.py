@@ -12,7 +12,7 @@ from parkflow.operators import events as ev
 from parkflow.operators.conform import conform_blackouts, conform_event_stock, conform_price_calendar
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
-from parkflow.sources.tables import Tables
+from parkflow.sources.tables import Tables, table_pattern
 from parkflow.streaming import events as stream_events
 
 STOCK_MESSAGE_COLUMNS = ["event_id", "message", "key", "shop_id", "delta", "active"]
@@ -48,8 +48,7 @@ def product_outbox_job(spark: SparkSession, base: str) -> DataFrame:
 def stock_outbox_job(spark: SparkSession, base: str) -> DataFrame:
     """The stock outbox built by the streaming job over the change-event table."""
     root = run_dir(spark, "stock_outbox")
-    return stream_events.run_stock_outbox(spark, base, Store(spark, root), f"{root}/checkpoint",
-                                          file_glob="change_event.parquet")
+    return stream_events.run_stock_outbox(spark, table_pattern(base, "change_event"), Store(spark, root), f"{root}/checkpoint")
 
 
 def message_payloads_job(spark: SparkSession, base: str) -> DataFrame:
@@ -80,8 +79,7 @@ def route_cases_job(spark: SparkSession, base: str) -> DataFrame:
 def latch_case_sla_job(spark: SparkSession, base: str) -> DataFrame:
     """The case latch kept by the streaming job over the change-event table."""
     root = run_dir(spark, "latch_case_sla")
-    return stream_events.run_case_latch(spark, base, Store(spark, root), f"{root}/checkpoint",
-                                        file_glob="change_event.parquet")
+    return stream_events.run_case_latch(spark, table_pattern(base, "change_event"), Store(spark, root), f"{root}/checkpoint")
 
 
 def case_type_labels_job(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH t AS (
          a.old_values, a.new_values, CAST(trim(tok) AS INTEGER) AS column_number
   FROM audit_entry a, unnest(string_split(coalesce(a.mask, ''), ',')) AS u(tok)
   WHERE a.entity IN ('contact', 'salesorder', 'product', 'incident', 'email', 'eventstock')
-    AND regexp_full_match(trim(tok), '[0-9]{1,9}')
+    AND regexp_full_match(trim(tok), '[+-]?[0-9]+') AND try_cast(trim(tok) AS INTEGER) IS NOT NULL
 ), cols AS (SELECT DISTINCT entity, number, name, label FROM audit_column)
 SELECT t.audit_guid, t.object_guid, t.entity, t.action, t.column_number,
        c.name AS attribute, c.label,

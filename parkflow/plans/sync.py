@@ -17,6 +17,7 @@ run pending for the next one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from parkflow.operators.orders import require_parent
 from parkflow.operators.profiles import customer_names, pivot_attributes
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
-from parkflow.sources.tables import MONEY, Tables
+from parkflow.sources.tables import MONEY, SCHEMAS, Tables
 
 ACK_SCHEMA = T.StructType([T.StructField("log_id", T.LongType()),
                            T.StructField("table", T.StringType()),
@@ -90,12 +91,14 @@ def order_outcomes(orders: DataFrame, customers: DataFrame, entries: DataFrame)
 
 
 def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
-                entries: DataFrame | None = None, run_tag: str = "run") -> DataFrame:
+                entries: DataFrame | None = None, run_tag: str = "run",
+                keep: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Run one incremental order sync against ``store``; returns one row per pending order.
 
     ``entries`` are the pending order entries to process (already fixed, e.g. one
     micro-batch plus the entries of orders held earlier); by default all pending,
-    unacknowledged order entries of ``t.change_log`` are read.
+    unacknowledged order entries of ``t.change_log`` are read. ``keep`` gets the result before
+    anything is acknowledged, so a run that breaks off in between is repeated, not lost.
     """
     spark = t.spark
     if entries is None:
@@ -109,11 +112,9 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
                          lambda old, patch: upsert(old, patch, "source_id", ORDER_COLUMNS))
 
     # Lines of written orders.
-    lines = conform_order_lines(t.order_line).join(
-        written.select(F.col("source_id").alias("order_id")), "order_id", "left_semi")
-    lines_path = f"{store.root}/order_line/{run_tag}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    lines.write.parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
+    lines = conform_order_lines(t.order_line.join(
+        written.select(F.col("source_id").alias("order_id")), "order_id", "left_semi"))
+    lines = store.publish("order_line", lines)
 
     # Status and error logs.
     now = _ts(as_of)
@@ -131,20 +132,23 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     store.append("status_log", status)
     store.append("error_log", held.unionByName(rejected))
 
+    counts = lines.groupBy("order_id").agg(F.countDistinct("line_id").alias("line_count"))
+    result = (outcomes.join(counts, outcomes["source_id"] == counts["order_id"], "left")
+              .select(F.col("source_id").alias("order_id"), "outcome", "name", "crm_status",
+                      "price_group", "total", "tax", "discount", "refunded",
+                      F.when(F.col("outcome") == "written", F.coalesce("line_count", F.lit(0)))
+                       .otherwise(F.lit(0)).cast("bigint").alias("line_count"),
+                      F.when(F.col("outcome") == "written", F.col("entries"))
+                       .otherwise(F.lit(0)).cast("bigint").alias("log_ids_acknowledged")))
+    if keep:
+        keep(result)
+
     # Acknowledge the entries read for written orders, last.
     acks = (entries.join(written.select(F.col("source_id").alias("entity_id")), "entity_id", "left_semi")
             .select(F.col("id").alias("log_id"), F.lit("order").alias("table"),
                     now.alias("acknowledged_on")))
     append_acknowledged(store, acks)
-
-    counts = lines.groupBy("order_id").agg(F.countDistinct("line_id").alias("line_count"))
-    return (outcomes.join(counts, outcomes["source_id"] == counts["order_id"], "left")
-            .select(F.col("source_id").alias("order_id"), "outcome", "name", "crm_status",
-                    "price_group", "total", "tax", "discount", "refunded",
-                    F.when(F.col("outcome") == "written", F.coalesce("line_count", F.lit(0)))
-                     .otherwise(F.lit(0)).cast("bigint").alias("line_count"),
-                    F.when(F.col("outcome") == "written", F.col("entries"))
-                     .otherwise(F.lit(0)).cast("bigint").alias("log_ids_acknowledged")))
+    return result
 
 
 def applied_log(log: DataFrame, store: Store) -> DataFrame:
@@ -157,15 +161,16 @@ def applied_log(log: DataFrame, store: Store) -> DataFrame:
 
 
 def sync_outcome_log(store: Store) -> DataFrame:
-    cols = ["target_table", "entity_id", "kind", "message"]
-    return store.read("status_log", LOG_SCHEMA).select(*cols).unionByName(
-        store.read("error_log", LOG_SCHEMA).select(*cols))
+    """The latest outcome of every row the store's runs have seen; a success outweighs an error of the same time."""
+    rows = store.read("status_log", LOG_SCHEMA).unionByName(store.read("error_log", LOG_SCHEMA))
+    latest = F.max_by(F.struct("kind", "message"), F.struct("created_on", "kind")).alias("latest")
+    return rows.groupBy("target_table", "entity_id").agg(latest).select("target_table", "entity_id", "latest.*")
 
 
 def children_of_accepted(store: Store) -> DataFrame:
-    """Lines written for accepted orders in the store."""
-    lines = store.spark.read.parquet(f"{store.root}/order_line/*")
-    return lines.select("line_id", "order_id", "product_id", "quantity",
+    """Lines written for accepted orders in the latest run on the store."""
+    schema = conform_order_lines(store.spark.createDataFrame([], SCHEMAS["order_line"])).schema
+    return store.current("order_line", schema).select("line_id", "order_id", "product_id", "quantity",
                         F.col("unit_incl_tax").alias("unit_price"),
                         F.col("total_incl_tax").alias("line_total"))
 
@@ -245,9 +250,13 @@ ORIGIN_TAGGED = ("order", "customer", "product", "newslettersubscription")
 
 
 def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Apply pending shop deletions: state 1 in each target table; acknowledge the tombstones."""
-    tomb = ch.tombstones(t.change_log)
-    tomb = store.fixed("tombstones", tomb)
+    """Apply pending shop deletions: state 1 in each target table; acknowledge the tombstones.
+
+    Entries acknowledged by an earlier run are not applied again, and only entries read here are acknowledged.
+    """
+    gone = t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull())
+    gone = store.fixed("deleted_entries", ch.not_acknowledged(gone, acknowledged(store)))
+    tomb = ch.tombstones(gone)
     targets = {
         "order": conform_orders(t.shop_order).select("source_id", F.lit(0).alias("state")),
         "customer": conform_customers(t.shop_customer).select("source_id", "state"),
@@ -255,10 +264,8 @@ def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) ->
     for entity, target in targets.items():
         store.publish(f"deleted_{entity}", soft_delete(target, tomb.filter(F.col("entity") == entity)))
     now = _ts(as_of)
-    ids = (t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull())
-           .select(F.col("id").alias("log_id"), F.lower("entity_name").alias("table"),
-                   now.alias("acknowledged_on")))
-    append_acknowledged(store, ids)
+    append_acknowledged(store, gone.select(F.col("id").alias("log_id"), F.lower("entity_name").alias("table"),
+                                           now.alias("acknowledged_on")))
     return tomb.select("entity", "entity_id", F.lit(1).alias("state"),
                        F.when(F.col("entity").isin(*ORIGIN_TAGGED), F.lit("shop")).alias("origin_tag"),
                        "last_log_id")
@@ -277,7 +284,7 @@ def sync_orders_job(spark: SparkSession, base: str) -> DataFrame:
 def acknowledge_changes_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     store = _store(spark, "acknowledge_changes")
-    sync_orders(t, store).collect()
+    sync_orders(t, store)
     return applied_log(t.change_log, store)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_HEADER = "Type,Add-ons,Full Name,Email,Phone,Visit Date,Order Date,Country,Tickets,OrderNo"
+#: Quotes are doubled and spaces kept, as any CSV reader expects.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 TOTAL_LABELS = (("adults", "Total Adults - "), ("children", "Total Child - "), ("seniors", "Total Senior - "))
 
 
@@ -34,14 +36,15 @@ def report_files(rows: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFram
         F.col("country_id").cast("string").alias("country"), "tickets",
         F.col("order_id").cast("string").alias("order_no"))
     data = rows.select("offering", "run_date", F.col("order_id").cast("bigint").alias("line_no"),
-                       F.to_csv(fields).alias("text"))
+                       F.to_csv(fields, CSV_OPTIONS).alias("text"))
     trailer_items = F.array(
         *[F.when(F.col(f"total_{c}") != 0, F.concat(F.lit(label), F.col(f"total_{c}").cast("string")))
           for c, label in TOTAL_LABELS])
     empty_items = F.array(F.lit(""), F.concat(F.lit("No "), F.col("offering"), F.lit(" booked today.")))
     trailer = (files.select("offering", "run_date",
                             F.when(F.col("empty"), empty_items)
-                             .otherwise(F.filter(trailer_items, lambda x: x.isNotNull())).alias("items"))
+                             .when(F.size(F.array_compact(trailer_items)) > 0, F.array(F.array_join(trailer_items, ",")))
+                             .otherwise(F.array().cast("array<string>")).alias("items"))
                .select("offering", "run_date", F.posexplode("items").alias("pos", "text"))
                .select("offering", "run_date",
                        (F.lit(1 << 62) + F.col("pos")).cast("bigint").alias("line_no"), "text"))
@@ -68,7 +71,7 @@ def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     data = text.filter(F.col("value").rlike(r"[0-9]$") & ~F.col("value").startswith("Total ")
                        & (F.col("value") != REPORT_HEADER))
-    return data.select("run_date", "offering", F.from_csv("value", schema).alias("r")).select(
+    return data.select("run_date", "offering", F.from_csv("value", schema, CSV_OPTIONS).alias("r")).select(
         "run_date", "offering", "r.*")
 
 

@@ -66,6 +66,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(base: str, name: str) -> str:
+    """A pattern that matches only the table's path: streams read it whether it is one file or a folder."""
+    return f"{table_path(base, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a folder of tables (``<base>/<name>.parquet``) with its schema."""
     reader = spark.read

@@ -55,10 +55,10 @@ def process_batch(t: Tables, store: Store, batch: DataFrame, batch_id: int,
     entries = ch.not_acknowledged(fresh.unionByName(still_open).dropDuplicates(["id"]), acknowledged(store))
     entries = store.fixed(f"batch_{batch_id}", entries)
 
-    outcomes = sync_orders(t, store, as_of, entries=entries, run_tag=f"batch{batch_id}")
+    outcomes = sync_orders(t, store, as_of, entries=entries, run_tag=f"batch{batch_id}", keep=lambda rows: store.append(
+        "stream_outcomes", rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
     held = outcomes.filter(F.col("outcome") == "held").select(F.col("order_id").alias("entity_id"))
     store.publish("open_entries", entries.join(held, "entity_id", "left_semi"))
-    store.append("stream_outcomes", outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     store.append("batches", spark.createDataFrame(
         [(batch_id, dt.datetime.now(dt.timezone.utc))], BATCH_SCHEMA))
 

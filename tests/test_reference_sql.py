@@ -5,7 +5,7 @@ import pytest
 from parkflow.plans import reference_sql, reference_sql_names
 from parkflow.plans.jobs import JOBS
 
-from conftest import assert_same, data_dir, duck
+from sql_compare import assert_same, data_dir, duck
 
 CASES = [(name, folder) for name in reference_sql_names() for folder in ("sf0.01", "odd")]
 

@@ -207,3 +207,19 @@ def test_case_latch(spark):
     ])
     r = ev.latch_case_sla(events).first()
     assert (r["case_type"], r["origin"], r["sla_start"]) == ("Complaint", 2, TS)
+
+
+def test_signed_column_numbers_are_kept(spark):
+    from parkflow.operators.audit import mask_numbers
+
+    df = spark.createDataFrame([(",3, -1 ,x,3,99999999999,1.5,",)], "mask string")
+    assert df.select(mask_numbers(F.col("mask"))).first()[0] == [3, -1]
+
+
+def test_report_text_survives_a_csv_reader(spark):
+    import csv
+
+    from parkflow.sources.sinks import CSV_OPTIONS
+
+    df = spark.createDataFrame([('  a "b", c ', "d")], "x string, y string")
+    assert next(csv.reader([df.select(F.to_csv(F.struct("x", "y"), CSV_OPTIONS)).first()[0]])) == ['  a "b", c ', "d"]

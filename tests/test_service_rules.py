@@ -255,8 +255,8 @@ def test_config_lookup_first_value_or_empty(spark):
 
 def test_report_recipients_active_split_and_resolved(spark):
     from parkflow.operators.config import report_recipients
-    config = spark.createDataFrame([(1, "WRS_REPORTS", "Tour", " A@x.org,new@x.org, ", 0),
-                                    (2, "WRS_REPORTS", "Boat", "a@x.org", 1),
+    config = spark.createDataFrame([(1, "REPORTS", "Tour", " A@x.org,new@x.org, ", 0),
+                                    (2, "REPORTS", "Boat", "a@x.org", 1),
                                     (3, "OTHER", "Tour", "a@x.org", 0)],
                                    "id bigint, group string, key string, value string, state int")
     customers = spark.createDataFrame([(5, "u", "a@x.org", None, True, False, 1, 0, 0, TS)], SCHEMAS["shop_customer"])

@@ -64,3 +64,12 @@ def test_order_sync_stream_equals_batch_and_rerun_is_empty(spark, sf01):
     rerun = sync_orders(t, batch_store).collect()
     assert {r["outcome"] for r in rerun} <= {"held"}
     assert len(rerun) == batch.filter(F.col("outcome") == "held").count()
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, sf01, tmp_path):
+    from parkflow.plans.events import latch_case_sla_job, stock_outbox_job
+
+    spark.read.parquet(f"{sf01}/change_event.parquet").repartition(3).write.parquet(f"{tmp_path}/change_event.parquet")
+    for job in (stock_outbox_job, latch_case_sla_job):
+        one, several = (sorted(map(repr, job(spark, base).collect())) for base in (sf01, str(tmp_path)))
+        assert one and one == several
