@@ -11,8 +11,12 @@ from parkflow.llm.blocks import ROW, ask, block_ranges, deal, in_order, with_ans
 from parkflow.llm.text import lower, slices, span_hashes, word_spans
 
 UNKNOWN, FIRST = np.uint64(0), np.uint64(1)
-#: Log-probability of an unknown word where a model has no count to go by.
-UNSEEN = np.float16(np.log(0.01))
+#: Word frequencies travel as one byte each: minus their logarithm, in steps of 0.1. The last value marks unknown words.
+STEP, UNSURE = 0.1, 255
+#: Frequency of an unknown word where a model has no count to go by.
+UNSEEN = np.uint8(-np.log(0.01) / STEP)
+#: Larger blocks hold fewer distinct word pairs in all.
+PAIR_BLOCK_BYTES = 12 << 20
 _TARGETS = -1
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -61,23 +65,24 @@ class Models:
             yield bucket, np.stack([k & ~_HIGH, a, t]).astype(np.uint32).tobytes()
 
     def judge_words(self, blocks, payloads):
-        """For each word, its log-probability in the target and in the background; infinite if it is unknown."""
+        """For each word, its frequency in the target and in the background, or that it is unknown."""
         parts = [np.frombuffer(p, np.uint32).reshape(3, -1) for p in payloads]
         keys, every, own = np.concatenate(parts, axis=1)
         number, sizes = np.unique(keys, return_inverse=True)[1], [p.shape[1] for p in parts]
         known = np.bincount(number, own)[number] >= 2
         every, own = (other_half(blocks, sizes, number, c) for c in (every, own))
         logs = np.log(np.stack([np.maximum(own, 0.5) / self.share, np.maximum(every, 0.5)]) * 2 / self.total)
-        logs[:, ~known] = np.inf
-        return [x.astype(np.float16).tobytes() for x in np.split(logs, np.cumsum(sizes)[:-1], axis=1)]
+        logs = np.clip(np.round(-logs / STEP), 0, UNSURE - 1)
+        logs[:, ~known] = UNSURE
+        return [x.astype(np.uint8).tobytes() for x in np.split(logs, np.cumsum(sizes)[:-1], axis=1)]
 
     def bigrams(self, docs, answers):
-        """Distinct bigrams (half the hash of the first word, half of the second) with the log-probabilities
+        """Distinct bigrams (half the hash of the first word, half of the second) with the frequencies
         of the second word, their number at each word, offsets and targets."""
         words, rows, target = self.words(docs, answers)
         keys, number = np.unique(words, return_inverse=True)
-        logs = np.concatenate([np.empty((2, 0), np.float16), *(np.frombuffer(answers[b], np.float16).reshape(2, -1) for b, _ in deal(keys, self.buckets))], axis=1)
-        known = np.isfinite(logs[0])
+        logs = np.concatenate([np.empty((2, 0), np.uint8), *(np.frombuffer(answers[b], np.uint8).reshape(2, -1) for b, _ in deal(keys, self.buckets))], axis=1)
+        known = logs[0] != UNSURE
         words, logs = np.where(known[number], words, UNKNOWN), np.where(known, logs, UNSEEN)[:, number]
         before = np.concatenate([[FIRST << np.uint64(32)], words[:-1]])[: len(words)]
         before[rows[:-1][rows[:-1] < len(words)]] = FIRST << np.uint64(32)
@@ -92,7 +97,7 @@ class Models:
 
     def judge_bigrams(self, blocks, payloads):
         """For each bigram, its loss in the target model less that in the background model."""
-        sizes = [len(p) // 20 for p in payloads]
+        sizes = [len(p) // 18 for p in payloads]
 
         def column(kind, skip):
             return np.concatenate([np.frombuffer(p, kind, n, skip * n) for p, n in zip(payloads, sizes)])
@@ -101,10 +106,10 @@ class Models:
         number, context = (np.unique(k, return_inverse=True)[1] for k in (keys, keys >> np.uint64(32)))
         # Counts of all documents are brought to the size of the target, so smoothing weighs the same.
         loss = []
-        for counts, word in ((column(np.uint32, 12), 16), (column(np.uint32, 8) * self.share, 18)):
+        for counts, word in ((column(np.uint32, 12), 16), (column(np.uint32, 8) * self.share, 17)):
             before, pair = (other_half(blocks, sizes, k, counts) for k in (context, number))
-            loss.append(np.log((before + self.smoothing) / (pair + self.smoothing * np.exp(column(np.float16, word).astype(np.float64)))))
-        return [x.tobytes() for x in np.split((loss[0] - loss[1]).astype(np.float32), np.cumsum(sizes)[:-1])]
+            loss.append(np.log((before + self.smoothing) / (pair + self.smoothing * np.exp(-STEP * column(np.uint8, word)))))
+        return [x.tobytes() for x in np.split((loss[0] - loss[1]).astype(np.float16), np.cumsum(sizes)[:-1])]
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: float = 20.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,7 +122,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: flo
     A document without words, null text included, and every document if there are no targets, scores 0.
     Repeated rows stay; null ids are never targets.
     """
-    rows, n, assign = block_ranges(docs, doc_id, text, least=2)
+    rows, n, assign = block_ranges(docs, doc_id, text, PAIR_BLOCK_BYTES, least=2)
     wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     share = wanted.count() / max(1, docs.count())
     if not share:
@@ -135,7 +140,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, smoothing: flo
     def work(docs: pa.Table, answers: dict, _: int) -> pa.Table:
         docs = in_order(docs)
         keys, _, number, rows, _ = models.bigrams(docs, answers)
-        loss = np.concatenate([np.empty(0, np.float32), *(np.frombuffer(answers[b + n], np.float32) for b, _ in deal(keys, n))])
+        loss = np.concatenate([np.empty(0, np.float16), *(np.frombuffer(answers[b + n], np.float16) for b, _ in deal(keys, n))])
         total = np.concatenate([[0.0], np.cumsum(loss[number], dtype=np.float64)])
         return pa.table({"doc_id": docs["doc_id"], "n_words": np.diff(rows), "score": (total[rows[1:]] - total[rows[:-1]]) / np.maximum(np.diff(rows), 1)})
 
