@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parkflow.functions.columns import stable_guid
 from parkflow.operators import events as ev
+from parkflow.operators import records
 from parkflow.operators.conform import conform_blackouts, conform_event_stock, conform_price_calendar
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
@@ -108,3 +109,31 @@ def conform_price_calendar_job(spark: SparkSession, base: str) -> DataFrame:
 
 def conform_blackouts_job(spark: SparkSession, base: str) -> DataFrame:
     return conform_blackouts(ev.latest_images(_events(spark, base), "blackout_range"))
+
+
+def record_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return records.record_history(_events(spark, base))
+
+
+def publish_products_job(spark: SparkSession, base: str) -> DataFrame:
+    return records.publish_products(_events(spark, base), Tables(spark, base).crm_event)
+
+
+def blackout_calendar_outbox_job(spark: SparkSession, base: str) -> DataFrame:
+    out = records.blackout_calendar_outbox(Tables(spark, base).crm_event)
+    store = Store(spark, run_dir(spark, "blackout_calendar_outbox"))
+    store.append("blackout_calendar_outbox", out)
+    return store.read("blackout_calendar_outbox", out.schema)
+
+
+def link_case_senders(cases: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
+    """Link each case to its sender's contact and store each new contact once."""
+    stored = store.read("sender_contact", "contact_id string, email string")
+    linked = store.fixed("case_sender", records.case_senders(cases, customers, stored))
+    store.append("sender_contact", linked.filter("created").select("contact_id", "email").distinct())
+    return linked
+
+
+def case_senders_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return link_case_senders(ev.route_cases(t.change_event), t.shop_customer, Store(spark, run_dir(spark, "case_senders")))

@@ -75,6 +75,11 @@ JOBS = {
     "conform_event_stock": events.conform_event_stock_job,
     "conform_price_calendar": events.conform_price_calendar_job,
     "conform_blackouts": events.conform_blackouts_job,
+    "record_history": events.record_history_job,
+    "publish_products": events.publish_products_job,
+    "blackout_calendar_outbox": events.blackout_calendar_outbox_job,
+    "case_senders": events.case_senders_job,
+    "sync_order_details": sync.sync_order_details_job,
 }
 
 

@@ -151,6 +151,35 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     return result
 
 
+DETAIL_COLUMNS = ["order_id", "text", "display_to_customer", "discount_id", "created_on"]
+DETAIL_SCHEMA = T.StructType([
+    T.StructField("source_id", T.LongType()), T.StructField("order_id", T.LongType()), T.StructField("text", T.StringType()),
+    T.StructField("display_to_customer", T.BooleanType()), T.StructField("discount_id", T.LongType()),
+    T.StructField("created_on", T.TimestampType())])
+
+
+def sync_order_details(t: Tables, store: Store, outcomes: DataFrame) -> DataFrame:
+    """Merge the notes and discount usage of the orders that ``sync_orders`` wrote; returns these records.
+
+    Notes go to the order's customer, so those of guest orders are left out.
+    """
+    written = outcomes.filter(F.col("outcome") == "written").select(F.col("order_id").alias("id"))
+    orders = (t.shop_order.join(written, "id", "left_semi").groupBy(F.col("id").alias("order_id"))
+              .agg(F.max(F.coalesce("customer_id", F.lit(0))).alias("customer_id")))
+    note = F.col("kind") == "order_note"
+    rows = (t.shop_record.filter((F.col("kind") == "discount_usage") | (note & (F.col("id") > 0))).join(orders.alias("o"), "order_id")
+            .filter(~note | (F.col("o.customer_id") != 0)).dropDuplicates(["kind", "id"]))
+    rows = store.fixed("order_details", rows.select(
+        F.when(note, "note").otherwise("usage").alias("kind"), F.col("id").alias("source_id"), "order_id",
+        F.when(note, F.coalesce("note", F.lit(""))).alias("text"),
+        F.when(note, F.coalesce("display_to_customer", F.lit(False))).alias("display_to_customer"),
+        F.when(~note & (F.col("discount_id") > 0), F.col("discount_id")).alias("discount_id"), "created_on"))
+    for kind, target in (("note", "order_note"), ("usage", "discount_usage")):
+        store.merge_bucketed(target, rows.filter(F.col("kind") == kind).drop("kind"), "source_id", DETAIL_SCHEMA,
+                             lambda old, patch: upsert(old, patch, "source_id", DETAIL_COLUMNS, replace=DETAIL_COLUMNS))
+    return rows
+
+
 def applied_log(log: DataFrame, store: Store) -> DataFrame:
     """The change log with acknowledgements applied: acknowledged entries get their sync time."""
     acks = acknowledged(store).groupBy(F.col("log_id").alias("id")).agg(
@@ -281,6 +310,11 @@ def sync_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return sync_orders(Tables(spark, base), _store(spark, "sync_orders"))
 
 
+def sync_order_details_job(spark: SparkSession, base: str) -> DataFrame:
+    t, store = Tables(spark, base), _store(spark, "sync_order_details")
+    return sync_order_details(t, store, sync_orders(t, store))
+
+
 def acknowledge_changes_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     store = _store(spark, "acknowledge_changes")

@@ -60,6 +60,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "audit_column": _schema(
         ("entity", S), ("number", I), ("name", S), ("label", S), ("type", S)),
 }
+SCHEMAS["crm_event"] = SCHEMAS["change_event"]
 
 
 def table_path(base: str, name: str) -> str:

@@ -1,6 +1,7 @@
 """A second run on the same store repeats nothing."""
 
 from parkflow.plans import sync
+from parkflow.plans.events import link_case_senders
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables
 
@@ -18,3 +19,17 @@ def test_orders_and_deletions_are_synced_once(spark, sf01, tmp_path):
     assert sync.children_of_accepted(store).count() == 0
     assert sync.soft_delete_records(t, store).count() > 0
     assert sync.soft_delete_records(t, store).count() == 0
+
+
+def test_senders_become_contacts_once(spark, tmp_path):
+    # Cases and customers made up for the test.
+    cases = spark.createDataFrame([(1, "new@x.example"), (2, "new@x.example"), (3, "old@x.example"), (4, " "), (5, None)],
+                                  "email_key bigint, customer_email string")
+    customers = spark.createDataFrame([(8, "OLD@x.example "), (7, "old@x.example"), (9, None)], "id bigint, email string")
+    store = Store(spark, str(tmp_path))
+    first = {r["email_key"]: r for r in link_case_senders(cases, customers, store).collect()}
+    assert [first[k]["created"] for k in range(1, 6)] == [True, True, False, False, False]
+    assert first[1]["contact_id"] == first[2]["contact_id"] and first[4]["contact_id"] is None
+    again = {r["email_key"]: r for r in link_case_senders(cases, customers, store).collect()}
+    assert not any(r["created"] for r in again.values())
+    assert {k: r["contact_id"] for k, r in again.items()} == {k: r["contact_id"] for k, r in first.items()}
