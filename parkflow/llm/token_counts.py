@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from parkflow.llm.text import ragged, slices, span_hashes, sums, word_spans
 
 _NONE = np.iinfo(np.int32).max
+BLOCK_WORDS = 16384
 #: Texts are cut at spaces and line ends, which no piece of more than one character holds inside.
 _PIECE_BYTES = np.array([b not in (0x20, 0x0A) for b in range(256)])
 
@@ -52,10 +53,10 @@ class MergeCounter:
         self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        found = (self.pairs[at] == key) & (left >= 0) & (right >= 0)
-        return np.where(found, self.ranks[at], _NONE), self.merged[at]
+        # Few pairs are distinct, so each is looked up once. An unknown character's -1 makes the key negative.
+        codes, keys = pd.factorize(left << 32 | right)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.ranks[at], _NONE)[codes], self.merged[at][codes]
 
     def merge(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Tokens of each word; codes: the words' characters, one after another."""
@@ -134,7 +135,11 @@ class MergeCounter:
             chars = sums((text & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(e - s)]))
             points = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)
             where = np.searchsorted(self.keys, words[new])
-            self.counts = np.insert(self.counts, where, self.merge(points, chars))
+            # Some thousand words at a time keep the arrays in the processor's cache.
+            edge = np.concatenate([[0], np.cumsum(chars)])
+            counts = [self.merge(points[edge[i] : edge[min(i + BLOCK_WORDS, len(chars))]], chars[i : i + BLOCK_WORDS])
+                      for i in range(0, len(chars), BLOCK_WORDS)]
+            self.counts = np.insert(self.counts, where, np.concatenate(counts))
             self.keys = np.insert(self.keys, where, words[new])
         each = self.counts[np.searchsorted(self.keys, words)][codes]
         rows = np.searchsorted(shifted, starts, "right") - 1
@@ -160,7 +165,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", limit: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = counter(model)
         for batch in batches:
-            parts = [(np.diff(o), tokens.count(b, o)) for _, _, b, o in slices(batch[text])]
+            parts = [(np.diff(o), tokens.count(b, o)) for _, _, b, o in slices(batch[text], 1 << 20)]
             n_bytes, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*parts)) if parts else ([], [])
             columns = [pa.array(n_bytes, pa.int64()), pa.array(n, pa.int64()), pa.array(np.asarray(n) > limit, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *added])
