@@ -2,8 +2,8 @@
 
 Each window of 50 bytes holds one anchor, the least-hashed 16 bytes in it, so equal windows share an
 anchor at the same place. A run of windows with one anchor is a segment of at most 84 bytes. Blocks of
-documents exchange 8 bytes per segment: most segments are new, or whole copies of an earlier one. Only
-segments that share an anchor but differ are sent as text, and each text is sent once. The suffixes of
+documents exchange 12 bytes per segment: most segments are new, or whole copies of an earlier one, which
+their 64-bit hashes tell. Only segments that share an anchor but differ are sent as text, and each text is sent once. The suffixes of
 one bucket of anchors at a time are then sorted, and neighbours with 50 equal bytes are repeats.
 """
 
@@ -160,18 +160,17 @@ class ByteRules:
         self.size, self.buckets = size, buckets
 
     def ask_segments(self, docs, _):
-        """8 bytes per distinct segment: half of the anchor's hash, half of the segment's."""
+        """12 bytes per distinct segment: its whole hash, since one anchor can have very many segments, and half of the anchor's."""
         own = Segments(docs, self.size)
-        low = np.uint64(0xFFFFFFFF)
         for bucket, a, s in deal(own.anchor[own.distinct], self.buckets, own.segment[own.distinct]):
-            yield bucket, ((a & low) << np.uint64(32) | s & low).tobytes()
+            yield bucket, s.tobytes() + a.astype(np.uint32).tobytes()
 
     def judge_segments(self, blocks, payloads):
-        keys = [np.frombuffer(p, np.uint64) for p in payloads]
-        owner = np.repeat(blocks, [len(k) for k in keys])
-        every = np.concatenate(keys)
-        found = classify(owner, every >> np.uint64(32), every & np.uint64(0xFFFFFFFF))
-        return [x.tobytes() if x.any() else None for x in np.split(found, np.cumsum([len(k) for k in keys])[:-1])]
+        sizes = [len(p) // 12 for p in payloads]
+        segment = np.concatenate([np.frombuffer(p, np.uint64, n) for p, n in zip(payloads, sizes)])
+        anchor = np.concatenate([np.frombuffer(p, np.uint32, n, 8 * n) for p, n in zip(payloads, sizes)])
+        found = classify(np.repeat(blocks, sizes), anchor, segment)
+        return [x.tobytes() if x.any() else None for x in np.split(found, np.cumsum(sizes)[:-1])]
 
     def codes(self, own: Segments, answers) -> np.ndarray:
         """The answer to each distinct segment."""

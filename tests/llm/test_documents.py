@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parkflow.llm.decontaminate import contamination_report, remove_benchmark_spans
@@ -18,7 +19,7 @@ from parkflow.llm.packing import balance, pack, pack_documents
 from parkflow.llm.quality import quality_report
 from parkflow.llm.record_files import frame, id_checksums, read_token_files, unframe, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
-from parkflow.llm.suffix_dedup import drop_repeated_bytes, remove_repeated_bytes, suffix_array
+from parkflow.llm.suffix_dedup import ByteRules, drop_repeated_bytes, remove_repeated_bytes, suffix_array
 from parkflow.llm.token_counts import count_tokens
 from parkflow.llm.url_rules import judge_urls
 
@@ -95,6 +96,15 @@ def test_repeated_bytes(rows, docs, empty):
     assert {r.doc_id: r.text for r in kept.collect()}.items() >= {i: t for i, t, *_ in rows if not want[i][1]}.items()
 
 
+def test_one_phrase_in_many_contexts_is_no_copy():
+    # Made-up lines of 50 bytes: all differ, around one phrase of 41.
+    lines = [f"{i // 1000:04} the same forty-one bytes are in each line {i % 1000:03}" for i in range(400_000)]
+    rules = ByteRules(50, 1)
+    asked = [next(rules.ask_segments(pa.table({"text": part}), {}))[1] for part in (lines[:200_000], lines[200_000:])]
+    found = np.concatenate([np.frombuffer(x, np.uint8) for x in rules.judge_segments([0, 1], asked)])
+    assert len(found) == len(lines) and (found != 1).all()
+
+
 @pytest.mark.parametrize("letters", [1, 2, 200])
 def test_suffix_array(letters):
     text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
