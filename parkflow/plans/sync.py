@@ -273,25 +273,49 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
     return good
 
 
-# Targets that deletions apply to, by lower-case log entity name, and those that
-# also get the shop origin tag.
+# Deleted entities, by lower-case log name, that also get the shop origin tag.
 ORIGIN_TAGGED = ("order", "customer", "product", "newslettersubscription")
 
+DELETED_KEY_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructField("entity_id", T.LongType())])
+
+
+def deletion_targets(t: Tables) -> dict[str, DataFrame]:
+    """``source_id`` and ``state`` of every record that a deletion can name, by lower-case log entity name."""
+    def active(rows: DataFrame, key: str = "id") -> DataFrame:
+        return rows.select(F.col(key).cast("bigint").alias("source_id"), F.lit(0).alias("state")).distinct()
+
+    records = {"discount": "discount", "eventstock": "event_stock", "pricecalendar": "price_calendar",
+               "blackoutcalendar": "blackout_calendar"}
+    # Categories and tags have no table of their own; products link to them.
+    linked = {"category": "category", "producttag": "tag"}
+    return {
+        "order": conform_orders(t.shop_order).select("source_id", F.lit(0).alias("state")),
+        "customer": conform_customers(t.shop_customer).select("source_id", "state"),
+        "product": active(t.product),
+        "newslettersubscription": active(t.subscription),
+        "address": active(t.postal_address),
+        "genericattribute": active(t.customer_attribute),
+        **{entity: active(t.shop_record.filter(F.col("kind") == kind)) for entity, kind in records.items()},
+        **{entity: active(t.product_link.filter(F.col("link_kind") == kind), "other_id") for entity, kind in linked.items()},
+    }
+
 
 def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Apply pending shop deletions: state 1 in each target table; acknowledge the tombstones.
 
     Entries acknowledged by an earlier run are not applied again, and only entries read here are acknowledged.
+    Entries of an entity without a target table are neither applied nor returned, and stay pending.
+    The keys of all deletions are kept, so a later run leaves earlier ones at state 1.
     """
-    gone = t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull())
+    targets = deletion_targets(t)
+    gone = t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull()
+                               & F.lower("entity_name").isin(*targets))
     gone = store.fixed("deleted_entries", ch.not_acknowledged(gone, acknowledged(store)))
     tomb = ch.tombstones(gone)
-    targets = {
-        "order": conform_orders(t.shop_order).select("source_id", F.lit(0).alias("state")),
-        "customer": conform_customers(t.shop_customer).select("source_id", "state"),
-    }
+    store.append("deleted_key", tomb.select("entity", "entity_id"))
+    deleted = store.read("deleted_key", DELETED_KEY_SCHEMA)
     for entity, target in targets.items():
-        store.publish(f"deleted_{entity}", soft_delete(target, tomb.filter(F.col("entity") == entity)))
+        store.publish(f"deleted_{entity}", soft_delete(target, deleted.filter(F.col("entity") == entity)))
     now = _ts(as_of)
     append_acknowledged(store, gone.select(F.col("id").alias("log_id"), F.lower("entity_name").alias("table"),
                                            now.alias("acknowledged_on")))

@@ -1,10 +1,15 @@
 """A second run on the same store repeats nothing."""
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from parkflow.plans import sync
 from parkflow.plans.events import link_case_senders
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables
 
+STATE = T.StructType([T.StructField("source_id", T.LongType()), T.StructField("state", T.IntegerType())])
+
 
 def test_orders_and_deletions_are_synced_once(spark, sf01, tmp_path):
     t, store = Tables(spark, sf01), Store(spark, str(tmp_path))
@@ -21,6 +26,26 @@ def test_orders_and_deletions_are_synced_once(spark, sf01, tmp_path):
     assert sync.soft_delete_records(t, store).count() == 0
 
 
+def test_deletions_of_every_entity_are_applied_and_kept(spark, sf01, tmp_path):
+    t, store = Tables(spark, sf01), Store(spark, str(tmp_path))
+    log = t.change_log
+    present = {"order": t.shop_order, "product": t.product, "newslettersubscription": t.subscription, "address": t.postal_address,
+               "genericattribute": t.customer_attribute, "discount": t.shop_record.filter("kind = 'discount'"),
+               "eventstock": t.shop_record.filter("kind = 'event_stock'")}
+    ids = {entity: rows.agg({"id": "max"}).first()[0] for entity, rows in present.items()}
+    # Made-up deletions, one of them of an entity that has no target table.
+    made = [(10**9 + i, entity, key, "Deleted") for i, (entity, key) in enumerate([*ids.items(), ("spaceship", 1)])]
+    t.change_log = spark.createDataFrame(made, "id bigint, entity_name string, entity_id bigint, record_state string").select(
+        *[F.col(c) if c in ("id", "entity_name", "entity_id", "record_state") else F.lit(None).cast(log.schema[c].dataType).alias(c) for c in log.columns])
+    assert {(r["entity"], r["entity_id"]) for r in sync.soft_delete_records(t, store).collect()} == set(ids.items())
+    acked = {r["log_id"] for r in sync.acknowledged(store).collect()}
+    assert acked == {i for i, entity, *_ in made if entity != "spaceship"}
+    assert sync.soft_delete_records(t, store).count() == 0
+    for entity, key in ids.items():
+        state = store.current(f"deleted_{entity}", STATE)
+        assert [r["source_id"] for r in state.filter("state = 1").collect()] == [key]
+
+
 def test_senders_become_contacts_once(spark, tmp_path):
     # Cases and customers made up for the test.
     cases = spark.createDataFrame([(1, "new@x.example"), (2, "new@x.example"), (3, "old@x.example"), (4, " "), (5, None)],
