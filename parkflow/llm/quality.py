@@ -121,7 +121,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 
 def measure(docs: DataFrame, keep: list[str], text: str = "text", lang: str = "lang") -> DataFrame:
-    """The columns `keep` of every document, its statistics, language number, log_perplexity and base_failed."""
+    """The columns `keep` of every document, its statistics, language number, log_perplexity, text_key (equal for equal texts) and base_failed."""
     model = docs.sparkSession.sparkContext.broadcast(gram_model(docs, text, lang))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,42 +135,45 @@ def measure(docs: DataFrame, keep: list[str], text: str = "text", lang: str = "l
                 loss = (total[rows[:-1]] - total[rows[1:]]) / np.maximum(np.diff(rows), 1)
                 parts.append([*text_statistics(buf, offsets), loss])
             columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0)] * 6
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *(pa.array(c.astype(np.int64)) for c in columns[:5]), batch["measured_language"], pa.array(columns[5], pa.float64())],
-                                             names=[*keep, *STATISTICS, "language", "log_perplexity"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *(pa.array(c.astype(np.int64)) for c in columns[:5]), batch["measured_language"], pa.array(columns[5], pa.float64()), batch["text_key"]],
+                                             names=[*keep, *STATISTICS, "language", "log_perplexity", "text_key"])
 
-    wanted = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("measured_text"), language(lang).alias("measured_language"))
+    wanted = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("measured_text"), language(lang).alias("measured_language"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"))
     schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep] + [f"{c} long" for c in STATISTICS]
-    return wanted.mapInArrow(run, ", ".join([*schema, "language int", "log_perplexity double"])) \
+    return wanted.mapInArrow(run, ", ".join([*schema, "language int", "log_perplexity double", "text_key long"])) \
         .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
 
 
-def judge(rows: DataFrame, measured: DataFrame, spread: float, least: float) -> DataFrame:
-    """Add kept to the rows, by the bands of all measured documents."""
+def judge(rows: DataFrame, measured: DataFrame, spread: float) -> DataFrame:
+    """Add kept to the rows, by the bands of all distinct texts measured."""
     # Rounded values keep the exact quartiles small at any number of documents.
-    bands = measured.where("not base_failed").groupBy("language", F.round("log_perplexity", 3).alias("x")).agg(F.count("*").alias("n")) \
-        .groupBy("language").agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q")) \
-        .selectExpr("language", f"least(q[0] - {spread} * (q[2] - q[0]), q[1] - {least}) as low", f"greatest(q[2] + {spread} * (q[2] - q[0]), q[1] + {least}) as high")
+    near = F.round("log_perplexity", 3)
+    bands = measured.where("not base_failed").groupBy("language", "text_key").agg(F.min(near).alias("x")) \
+        .groupBy("language", "x").agg(F.count("*").alias("n")) \
+        .groupBy("language").agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q")) \
+        .selectExpr("language", f"q[0] - {spread} * (q[1] - q[0]) as low", f"q[1] + {spread} * (q[1] - q[0]) as high")
     # At most one band per model, so this side is a handful of rows.
-    return rows.join(F.broadcast(bands), "language", "left").withColumn("kept", F.expr("not base_failed and log_perplexity between low and high")).drop("language", "low", "high")
+    return rows.join(F.broadcast(bands), "language", "left").withColumn("kept", ~F.col("base_failed") & near.between(F.col("low"), F.col("high"))) \
+        .drop("language", "low", "high", "text_key")
 
 
-def quality_report(docs: DataFrame, folder: str, spread: float = 3.0, least: float = 0.7, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def quality_report(docs: DataFrame, folder: str, spread: float = 3.0, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Text statistics, perplexity and verdict of every document.
 
     base_failed: fewer than 50 words, or more than half of the words in repeated 3-word windows. Of the
     others, kept are those whose log-perplexity lies in their language's band: `spread` interquartile
-    ranges beyond the quartiles of all documents that pass the base rules, and `least` beyond the median
-    at least, so a corpus full of copies does not narrow it. Both ends reject: too odd, and too regular.
+    ranges beyond the quartiles of all distinct texts that pass the base rules, so copies do not narrow
+    it. Both ends reject: too odd, and too regular.
     Null texts have no words; a null or other language uses the joint model. Repeated rows stay.
     `folder` must be new and shared; the statistics are written there.
     """
     measure(docs, [doc_id], text, lang).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
-    return judge(rows, rows, spread, least)
+    return judge(rows, rows, spread)
 
 
-def keep_good(docs: DataFrame, spread: float = 3.0, least: float = 0.7, text: str = "text", lang: str = "lang") -> DataFrame:
+def keep_good(docs: DataFrame, spread: float = 3.0, text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents that `quality_report` keeps, with their own columns. Texts are measured twice but not shuffled."""
     whole = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
     measured = measure(whole, ["document"])
-    return judge(measured, measured.select("language", "log_perplexity", "base_failed"), spread, least).where("kept").select("document.*")
+    return judge(measured, measured.select("language", "log_perplexity", "text_key", "base_failed"), spread).where("kept").select("document.*")

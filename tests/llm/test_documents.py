@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parkflow.llm.decontaminate import contamination_report, remove_benchmark_spans
 from parkflow.llm.lm_scoring import cross_entropy_difference
@@ -22,6 +23,9 @@ from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import ByteRules, drop_repeated_bytes, remove_repeated_bytes, suffix_array
 from parkflow.llm.token_counts import count_tokens
 from parkflow.llm.url_rules import judge_urls
+from parkflow.sources.tables import read_table
+
+from sql_compare import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, block string, kept string"
@@ -208,6 +212,13 @@ def test_odd_language_is_rejected(spark):
     assert [r.doc_id for r in quality_report(docs, folder(spark)).where("not kept").collect()] == [60]
 
 
+def test_labelled_documents(spark):
+    base = data_dir("sf0.1")
+    verdicts = quality_report(read_table(spark, base, "documents"), folder(spark)).where("not base_failed")
+    kept = {r.quality: r.share for r in verdicts.join(read_table(spark, base, "labels"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.5
+
+
 def test_domain_scores_on_unlabelled_texts(spark, empty):
     rng = random.Random(2)
     topics = [[f"{t}{i}" for i in range(60)] for t in ("law", "sea")]
