@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkflow.llm.collocations import collocations
 from parkflow.llm.decontaminate import contamination_report
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import similar_components
 from parkflow.llm.packing import pack_documents
 from parkflow.llm.quality import quality_report
 from parkflow.llm.record_files import id_checksums, read_token_files, write_token_files
+from parkflow.llm.sketch_dedup import near_duplicates
+from parkflow.llm.spelling import spelling_forms, words_with_slips
 from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import remove_repeated_bytes
 from parkflow.llm.token_counts import count_tokens
@@ -85,3 +88,18 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
     good = read_table(spark, folder, "labels").where("quality = 1")
     return cross_entropy_difference(read_table(spark, folder, "documents"), good)
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the documents, tried on words of which one in 31 a document lacks a letter."""
+    return spelling_forms(words_with_slips(read_table(spark, folder, "documents"), one_in=31), run_dir(spark, "word-forms"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"), run_dir(spark, "collocations"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near duplicates, and whether it is the one that is kept."""
+    return near_duplicates(read_table(spark, folder, "documents"), run_dir(spark, "near-duplicates"))
