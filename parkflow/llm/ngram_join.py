@@ -4,9 +4,9 @@
    4 bytes per n-gram between blocks of documents leaves a small share of candidates.
 2. Candidates with equal sets become one. Sorted by two min-hashes in turn, neighbours are compared in
    groups of bounded size, which ties most copies together.
-3. What is connected is put into groups again. The matrix of n-grams and groups tells which groups a
-   document could still have a link into. A group is opened only if enough of the document's n-grams
-   lie in the group's union, and only between documents that are not connected yet.
+3. What is connected is put into groups again. The matrix of n-grams and groups bounds how much a document
+   can have in common with any member of a group. A document goes only to groups where that is enough,
+   and only where documents are not connected yet.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from parkflow.llm.components import components
 from parkflow.llm.text import lower, mix, rows_of, slices, span_hashes, sums, window_hashes, word_spans
 
 GROUP = 256
+#: An n-gram is common if more than one in so many sets has it. So the list of common ones is bounded, whatever the corpus.
+COMMON = 1000
 
 
 def shingles(docs: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +149,40 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def common_grams(sets: DataFrame) -> np.ndarray:
+    """The n-grams that more than one in COMMON sets has, in order: at most COMMON times the mean size of a set."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = np.unique(np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["gram", "n"])
+
+    least = sets.count() / COMMON
+    found = sets.select("tokens").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where((F.col("n") > least) & (F.col("n") > GROUP))
+    return np.sort(np.array([row["gram"] for row in found.select("gram").collect()], np.int64).view(np.uint64))
+
+
+def spare_hits(size: int) -> int:
+    """How many common n-grams a set of this size shows beyond the first, in the part of it that the matrix holds."""
+    return size // 10
+
+
+def least_hits(size: int, percent: int) -> int:
+    """How many n-grams of a set the matrix shows in the group of any similar set, which may be smaller."""
+    return 1 + spare_hits(-(-percent * size // 100))
+
+
+def first_grams(own: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The part of a set that the matrix holds: its first n-grams in one order for all, common ones last.
+
+    Of two similar sets all but `percent` of each may lie outside the other, so the first n-grams that
+    they share lie within that many and as many more.
+    """
+    often = np.isin(own, common)
+    order = np.concatenate([own[~often], own[often]])
+    return order[: len(own) - -(-percent * len(own) // 100) + 1 + spare_hits(len(own))]
+
+
 def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -185,24 +221,27 @@ def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int
     offsets = placed.groupBy(slot).agg(F.count("*").alias("rows")).select("slot", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     numbered = placed.select("id", "part", "row", slot).join(offsets, "slot").selectExpr("id", "part", f"(offset + (row & {2**33 - 1})) div {GROUP} as group")
     only = numbered.groupBy("group").agg(F.when(F.min("part") == F.max("part"), F.min("part")).alias("only"))
-    groups = saved(numbered.join(only, "group").join(sets.select("id", "tokens"), "id").select("group", "only", "id", "part", "tokens"), "groups")
+    groups = saved(numbered.join(only, "group").select("group", "only", "id", "part"), "groups")
+    common = common_grams(sets)
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Similar sets share one of their first n-grams in any common order: all but 80 %, and one more.
+    def row_of_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.frombuffer(t, np.int64) for t in batch["tokens"].to_pylist()]
-            own = [t[: len(t) - -(-percent * len(t) // 100) + 1] for t in own]
-            rows = np.repeat(np.arange(len(own)), [len(t) for t in own])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own) if own else []).cast(pa.int64()), *(batch[c].take(pa.array(rows)) for c in ("group", "only", "id", "part"))], names=["token", "group", "only", "id", "part"])
-
-    tokens = groups.select("group", "only", "id", "part", "tokens").mapInArrow(rarest, "token long, group long, only long, id long, part long")
+            own = [first_grams(np.frombuffer(t.as_buffer(), np.uint64), common, percent) for t in batch["tokens"]]
+            rows = pa.array(np.repeat(np.arange(len(own)), [len(t) for t in own]))
+            needed = pa.array([least_hits(len(t) // 8, percent) for t in batch["tokens"].to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64)), needed.take(rows), *(batch[c].take(rows) for c in ("group", "only", "id", "part"))],
+                                             names=["token", "needed", "group", "only", "id", "part"])
+
+    tokens = (groups.join(sets.select("id", "tokens"), "id").select("group", "only", "id", "part", "tokens")
+              .mapInArrow(row_of_matrix, "token long, needed int, group long, only long, id long, part long"))
     matrix = tokens.select("token", F.col("group").alias("into"), F.col("only").alias("into_only")).distinct()
-    asked = tokens.join(matrix, "token").where("into < group and (into_only is null or into_only != part)").select("id", "into").distinct()
-    asked = saved(asked, "asked")
+    hits = tokens.join(matrix, "token").where("into < group and (into_only is null or into_only != part)").groupBy("id", "into").agg(F.count("*").alias("hits"), F.min("needed").alias("needed"))
+    asked = saved(hits.where("hits >= needed").select("id", "into"), "asked")
     # A group with many questions is opened in several places.
     places = asked.groupBy("into").agg(F.ceil(F.count("*") / 2000).cast("int").alias("places"))
-    questions = asked.join(places, "into").withColumn("place", F.pmod(F.xxhash64("id"), F.col("places")).cast("int")).join(groups.select("id", "tokens"), "id").select("into", "place", "id", "tokens")
-    opened = groups.withColumnRenamed("group", "into").join(places, "into").withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1))).selectExpr("into", "place", "id as member", "tokens as held")
+    questions = asked.join(places, "into").withColumn("place", F.pmod(F.xxhash64("id"), F.col("places")).cast("int")).join(sets.select("id", "tokens"), "id").select("into", "place", "id", "tokens")
+    opened = (groups.withColumnRenamed("group", "into").join(places, "into").join(sets.select("id", "tokens"), "id")
+              .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1))).selectExpr("into", "place", "id as member", "tokens as held"))
 
     def compare(members: pa.Table, others: pa.Table) -> pa.Table:
         if not members.num_rows or not others.num_rows:
@@ -216,7 +255,7 @@ def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int
         return pa.table(_link_rows(Group(ids, own, percent).links(ids, own)))
 
     far = opened.groupBy("into", "place").cogroup(questions.groupBy("into", "place")).applyInArrow(compare, "a long, b long")
-    mixed = groups.where("only is null").select("group", "id", "tokens").groupBy("group").applyInArrow(inside, "a long, b long")
+    mixed = groups.where("only is null").join(sets.select("id", "tokens"), "id").select("group", "id", "tokens").groupBy("group").applyInArrow(inside, "a long, b long")
     whole = components(links.unionByName(far).unionByName(mixed), f"{folder}/parts")
     named = first.join(whole, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return found.join(named, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
