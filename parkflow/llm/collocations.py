@@ -38,12 +38,12 @@ class Phrases:
         self.buf = lower(buf)
         self.starts, self.ends, rows = word_spans(self.buf, offsets, IN_WORD)
         row = rows_of(rows)
-        self.lang = lang[row]
+        self.lang = lang[row].astype(np.int32)
         piece = np.cumsum(ENDS[self.buf])[self.starts] + row * (len(buf) + 1)
         words = span_hashes(self.buf, self.starts, self.ends) ^ salt[self.lang]
         firsts = [np.flatnonzero(piece[: max(0, len(piece) - n + 1)] == piece[n - 1 :]) for n in range(1, longest + 1)]
-        self.first = np.concatenate(firsts)
-        self.size = np.repeat(np.arange(1, longest + 1), [len(f) for f in firsts])
+        self.first = np.concatenate(firsts).astype(np.int32)
+        self.size = np.repeat(np.arange(1, longest + 1, dtype=np.int8), [len(f) for f in firsts])
         self.hash = np.concatenate([mix(window_hashes(words, n)[f] + np.uint64(n)) for n, f in enumerate(firsts, 1)])
 
     def texts(self, at: np.ndarray) -> pa.Array:
@@ -74,10 +74,39 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def different(docs: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different phrase hashes of a block in order, and how often each occurs."""
-    parts = [np.unique(p.hash, return_counts=True) for _, p in read_phrases(docs, longest)]
-    return add_up(*(np.concatenate([np.empty(0, kind), *column]) for kind, column in zip((np.uint64, np.int64), zip(*parts)))) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64))
+class Block:
+    """All phrases of a block: their different hashes in order, how often each occurs, and one place of each."""
+
+    def __init__(self, docs: pa.Table, longest: int):
+        self.names, self.parts, hashes = [], [], [np.empty(0, np.uint64)]
+        for self.names, part in read_phrases(docs, longest):
+            hashes.append(part.hash)
+            part.hash = None
+            self.parts.append(part)
+        self.offsets = np.cumsum([len(h) for h in hashes])
+        every = np.concatenate(hashes)
+        del hashes
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+        self.keys, self.counts, self.places = every[first], np.diff(np.append(first, len(every))), order[first]
+
+    def counted(self, chosen: np.ndarray) -> pa.Table:
+        """lang, words, phrase and n of the chosen phrases, and with 0 words of all words of a language."""
+        places, counts, out = self.places[chosen], self.counts[chosen], [COUNTS.empty_table()]
+        for part, lo, hi in zip(self.parts, self.offsets, self.offsets[1:]):
+            own = np.flatnonzero((places >= lo) & (places < hi))
+            at = places[own] - lo
+            out.append(self._table(part.lang[part.first[at]], part.size[at], part.texts(at), counts[own]))
+            lang, n = np.unique(part.lang, return_counts=True)
+            out.append(self._table(lang, np.zeros(len(lang), np.int8), pa.array([""] * len(lang), pa.string()), n))
+        return pa.concat_tables(out)
+
+    def _table(self, lang: np.ndarray, size: np.ndarray, text: pa.Array, n: np.ndarray) -> pa.Table:
+        return pa.table([pa.array(self.names, pa.string()).take(pa.array(lang)), pa.array(size).cast(pa.int32()), text, pa.array(n, pa.int64())], schema=COUNTS)
+
+
+COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
 def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -102,27 +131,6 @@ def frequent_in_a_shard(blocks: np.ndarray, keys: list[np.ndarray], counts: list
     return np.unique(np.concatenate(found))
 
 
-def count_candidates(docs: pa.Table, keys: np.ndarray, longest: int) -> pa.Table:
-    """lang, words, phrase and n of the phrases of a block with these hashes, and with 0 words of all words of a language."""
-    total, seen, found, out = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool), [], []
-    for names, part in read_phrases(docs, longest):
-        hits = np.flatnonzero(among(part.hash, keys))
-        at = np.searchsorted(keys, part.hash[hits])
-        total += np.bincount(at, minlength=len(keys))
-        at, first = np.unique(at, return_index=True)
-        at, first = at[~seen[at]], hits[first[~seen[at]]]
-        seen[at] = True
-        found.append((at, names, part.lang[part.first[first]], part.size[first], part.texts(first)))
-        lang, n = np.unique(part.lang, return_counts=True)
-        out.append((names, lang, np.zeros(len(lang)), pa.array([""] * len(lang)), n))
-    out += [(names, lang, size, text, total[at]) for at, names, lang, size, text in found]
-    return pa.concat_tables([COUNTS.empty_table(), *(
-        pa.table([pa.array(names, pa.string()).take(pa.array(lang)), pa.array(size).cast(pa.int32()), text, pa.array(n, pa.int64())], schema=COUNTS) for names, lang, size, text, n in out)])
-
-
-COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
-
-
 def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """lang, words, phrase and n of all phrases with `least` occurrences or more; words 0 has all words of a language."""
     docs = docs.select(F.xxhash64("doc_id", "text").alias("place"), F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
@@ -131,7 +139,8 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     dealt = docs.select("lang", "text", F.pmod("place", F.lit(blocks)).cast("int").alias("block"))
 
     def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys, counts = different(rows, longest)
+        own = Block(rows, longest)
+        keys, counts = own.keys, own.counts
         out = [(key[0].as_py(), b, keys[lo:hi].astype(np.uint32).tobytes(), np.minimum(counts[lo:hi], support).astype(np.uint8).tobytes()) for b, lo, hi in in_buckets(keys, buckets)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["block", "bucket", "keys", "counts"])
 
@@ -143,9 +152,9 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     def count(_: tuple[pa.Scalar, ...], rows: pa.Table, answers: pa.Table) -> pa.Table:
         flags = dict(zip(answers["bucket"].to_pylist(), answers["frequent"]))
-        keys = different(rows, longest)[0]
-        kept = [keys[lo:hi][np.unpackbits(np.frombuffer(flags[b].as_buffer(), np.uint8), count=hi - lo).astype(bool)] for b, lo, hi in in_buckets(keys, buckets)]
-        return count_candidates(rows, np.concatenate([keys[:0], *kept]), longest)
+        own = Block(rows, longest)
+        chosen = [np.unpackbits(np.frombuffer(flags[b].as_buffer(), np.uint8), count=hi - lo).astype(bool) for b, lo, hi in in_buckets(own.keys, buckets)]
+        return own.counted(np.flatnonzero(np.concatenate(chosen)) if chosen else np.empty(0, np.int64))
 
     answers = (dealt.groupBy("block").applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
                .groupBy("bucket").applyInArrow(mine, "block int, bucket int, frequent binary"))
