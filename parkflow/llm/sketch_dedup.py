@@ -134,21 +134,23 @@ def _starts(table: pa.Table) -> np.ndarray:
 def _columns(table: pa.Table, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     if not table.num_rows:
         return
-    columns = [table[c].to_numpy() for c in ("id", "part", "asks", "held")]
+    columns = [table[c].to_numpy() for c in ("band", "id", "part", "asks", "held")]
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
     for lo, hi in zip(starts, np.append(starts[1:], table.num_rows)):
         if hi - lo > 1:
-            yield (*(c[lo:hi] for c in columns), sketches[lo:hi])
+            yield (*(c[lo:hi] for c in columns), sketches[lo:hi], bands[lo:hi])
 
 
 def propose(members: DataFrame, limit: int, best_only: bool) -> DataFrame:
     """Pairs (a, b) of sets in one place, of different parts, whose sketches differ in `limit` bits at most, with that distance.
 
-    Rows with `asks` are compared with those that are `held`. With best_only a row proposes its nearest partner of a lower id alone.
+    Rows with `asks` are compared with those that are `held`. With best_only a row proposes its nearest partner of a lower id alone;
+    else a pair is proposed in the first band that it shares.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, parts, asks, held, sketches in _places(batches):
+        for band, ids, parts, asks, held, sketches, bands in _places(batches):
             ask, hold = np.flatnonzero(asks), np.flatnonzero(held)
             for at in range(0, len(ask), 128):
                 rows = ask[at : at + 128]
@@ -161,6 +163,9 @@ def propose(members: DataFrame, limit: int, best_only: bool) -> DataFrame:
                     j = near[i]
                 else:
                     i, j = np.nonzero(far <= limit)
+                    first = (bands[rows[i]] == bands[hold[j]]).argmax(1)
+                    here = bands[rows[i], first] == band[0]
+                    i, j = i[here], j[here]
                 if len(i):
                     yield pa.RecordBatch.from_arrays([pa.array(ids[rows[i]]), pa.array(ids[hold[j]]), pa.array(far[i, j])], names=["a", "b", "far"])
 
@@ -199,7 +204,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     chosen = sets.join(near.select("id").distinct(), "id", "left_semi").select("id", "holder.*")
     texts = rows.join(chosen, rows.doc_id.eqNullSafe(chosen.doc_id) & (rows.text_hash == chosen.text_hash)).select("id", "text")
     compared = saved(sketched(texts, size).dropDuplicates(["id"]), "compared")
-    sketches = compared.select("id", "sketch")
+    sketches = compared.select("id", "sketch").join(sets.select("id", "bands"), "id")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = compared.select(F.col("id").alias("a"), F.col("grams").alias("left"))
