@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parkflow.functions.columns import age_years, clean_email
 from parkflow.functions.visit import with_visit_date
 from parkflow.operators import catalog, conform, orders as ord_ops, profiles, reconcile, subscriptions as subs
+from parkflow.operators.households import customer_households
 from parkflow.session import run_dir
 from parkflow.sources.sinks import export_batches
 from parkflow.sources.tables import Tables
@@ -107,6 +108,10 @@ def first_customer_per_email_job(spark: SparkSession, base: str) -> DataFrame:
     return profiles.first_customer_per_email(Tables(spark, base).shop_customer)
 
 
+def customer_households_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_households(Tables(spark, base).shop_customer, run_dir(spark, "households"))
+
+
 def get_or_create_contacts_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return subs.get_or_create_contacts(t.subscription, t.shop_customer)

@@ -39,6 +39,7 @@ JOBS = {
     "price_list_items": entities.price_list_items_job,
     "pivot_attributes": entities.pivot_attributes_job,
     "customer_ages": entities.customer_ages_job,
+    "customer_households": entities.customer_households_job,
     "first_customer_per_email": entities.first_customer_per_email_job,
     "get_or_create_contacts": entities.get_or_create_contacts_job,
     "resolve_references": entities.resolve_references_job,
