@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.blocks import ask, deal, flags, in_order, shared_keys, to_blocks, with_answers
-from parkflow.llm.components import components
 from parkflow.llm.text import lower, mix, rows_of, slices, span_hashes, sums, window_hashes, word_spans
+from parkflow.operators.graph import components
 
 GROUP = 256
 #: An n-gram is common if more than one in so many sets has it. So the list of common ones is bounded, whatever the corpus.

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.llm.components import components
 from parkflow.llm.ngram_join import shingles
 from parkflow.llm.text import mix
+from parkflow.operators.graph import components
 
 SKETCH_BITS = 2048
 SKETCH_SAMPLES = 1024
