@@ -8,11 +8,13 @@ values always come from the current source row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.operators.util import union_all
+
 # Writer id the sync itself uses when it writes back to the shop.
 SYNC_WRITER_ID = 9001
 
@@ -52,6 +54,21 @@ def pending_entries(log: DataFrame, entity: str,
     return pending
 
 
+def pending_by_entity(log: DataFrame, excluded: Mapping[str, Iterable[int]],
+                      acknowledged: DataFrame | None = None) -> DataFrame:
+    """Pending entries of several entities from one scan: ``entity`` (lower case), ``source_id`` and the log ``id``.
+
+    ``excluded`` maps each entity to the writers that don't count for it, besides unknown ones.
+    """
+    entity, wanted = F.lower("entity_name"), F.lit(False)
+    for name, writers in excluded.items():
+        wanted = wanted | ((entity == name) & ~F.col("updated_by_id").isin(0, *writers))
+    pending = log.filter(F.col("date_sync").isNull() & F.col("record_state").isin("Added", "Updated") & wanted)
+    if acknowledged is not None:
+        pending = not_acknowledged(pending, acknowledged)
+    return pending.select(entity.alias("entity"), F.col("entity_id").alias("source_id"), "id")
+
+
 # Log ids per range of the acknowledgement table.
 ACK_RANGE_WIDTH = 1_000_000
 
@@ -92,16 +109,11 @@ def pending_changes(log: DataFrame, sources: dict[str, DataFrame],
     ``sources`` maps the lower-case entity name to its source table (id column
     ``id``). Entries for rows that no longer exist yield nothing.
     """
-    parts = []
-    for entity, source in sources.items():
-        excluded = (SYNC_WRITER_ID,) if entity == "product" else ()
-        keys = pending_keys(pending_entries(log, entity, excluded, acknowledged))
-        present = keys.join(source.select(F.col("id").alias("source_id")), "source_id", "left_semi")
-        parts.append(present.select(F.lit(entity).alias("entity"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    entries = pending_by_entity(log, {e: (SYNC_WRITER_ID,) if e == "product" else () for e in sources}, acknowledged)
+    keys = entries.groupBy("entity", "source_id").agg(
+        F.count("*").alias("pending_entries"), F.min("id").alias("first_log_id"), F.max("id").alias("last_log_id"))
+    present = union_all([source.select(F.lit(entity).alias("entity"), F.col("id").alias("source_id")) for entity, source in sources.items()])
+    return keys.join(present, ["entity", "source_id"], "left_semi")
 
 
 def split_changes(log: DataFrame, products: DataFrame) -> DataFrame:

@@ -200,25 +200,3 @@ def conform_event_stock(images: DataFrame) -> DataFrame:
         F.when(quantity > 0, quantity).alias("quantity"), F.when(used > 0, used).alias("used"),
         F.when(reserved >= 0, reserved).alias("reserved"),
         (F.lower(F.trim(_image("active"))) == "true").alias("active"))
-
-
-def conform_price_calendar(images: DataFrame, zone: str = "+08:00") -> DataFrame:
-    """Price calendar days: park-local date and park to price group, named by key."""
-    ts = F.trim(_image("date")).try_cast("timestamp")
-    return images.select(
-        F.col("key").alias("calendar_day_id"),
-        F.concat(F.lit("Price Calendar# "), F.col("key").cast("string")).alias("name"),
-        F.to_date(F.from_utc_timestamp(ts, zone)).alias("date"),
-        _number("park_id").alias("park_id"), _number("price_list_id").alias("price_group"),
-        _number("shop_id").alias("shop_id"))
-
-
-def conform_blackouts(images: DataFrame) -> DataFrame:
-    """Blackout date ranges of their calendars; blank names and bad dates are nulls that clear."""
-    return images.select(
-        F.col("key").alias("range_id"), _number("calendar_id").alias("calendar_id"),
-        blank_as_null(_image("name")).alias("name"),
-        F.try_to_date(F.trim(_image("date_from")), "yyyy-MM-dd").alias("date_from"),
-        F.try_to_date(F.trim(_image("date_to")), "yyyy-MM-dd").alias("date_to"),
-        _number("state", "int").alias("state"), _number("shop_id").alias("shop_id"),
-        F.lit(True).alias("cleared"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from parkflow.functions.columns import stable_guid
 from parkflow.operators import events as ev
 from parkflow.operators import records
-from parkflow.operators.conform import conform_blackouts, conform_event_stock, conform_price_calendar
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables, table_pattern
@@ -99,18 +98,6 @@ def check_date_ranges_job(spark: SparkSession, base: str, as_of: dt.date = dt.da
     return ev.check_date_ranges(_events(spark, base), as_of)
 
 
-def conform_event_stock_job(spark: SparkSession, base: str) -> DataFrame:
-    return conform_event_stock(ev.latest_images(_events(spark, base), "event_stock"))
-
-
-def conform_price_calendar_job(spark: SparkSession, base: str) -> DataFrame:
-    return conform_price_calendar(ev.latest_images(_events(spark, base), "price_calendar"))
-
-
-def conform_blackouts_job(spark: SparkSession, base: str) -> DataFrame:
-    return conform_blackouts(ev.latest_images(_events(spark, base), "blackout_range"))
-
-
 def record_history_job(spark: SparkSession, base: str) -> DataFrame:
     return records.record_history(_events(spark, base))
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 
-from parkflow.plans import audit, entities, events, reports, sync
+from parkflow.plans import audit, entities, events, park_data, reports, sync
 
 JOBS = {
     "daily_manifest": reports.daily_manifest_job,
@@ -73,9 +73,10 @@ JOBS = {
     "knowledge_articles": events.knowledge_articles_job,
     "check_contacts": events.check_contacts_job,
     "check_date_ranges": events.check_date_ranges_job,
-    "conform_event_stock": events.conform_event_stock_job,
-    "conform_price_calendar": events.conform_price_calendar_job,
-    "conform_blackouts": events.conform_blackouts_job,
+    "sync_park_data": park_data.sync_park_data_job,
+    "conform_event_stock": park_data.conform_event_stock_job,
+    "conform_price_calendar": park_data.conform_price_calendar_job,
+    "conform_blackouts": park_data.conform_blackouts_job,
     "record_history": events.record_history_job,
     "publish_products": events.publish_products_job,
     "blackout_calendar_outbox": events.blackout_calendar_outbox_job,

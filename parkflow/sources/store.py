@@ -4,8 +4,9 @@ Plain Parquet has no ``MERGE``, so a merged table is written as a new version
 folder and then published by appending one row to the table's version list;
 readers take the latest published version. A version is never overwritten while
 it can be read. Large keyed targets are *bucketed* by key range instead: a merge
-rewrites only the buckets its patches touch and a bucket manifest points each
-bucket at its latest files. Logs and acknowledgements are append-only tables.
+rewrites only the buckets its patches touch, and a commit log points each bucket at
+its latest files. One commit can hold merges into several tables; readers see all of
+them or none. Logs and acknowledgements are append-only tables.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ VERSIONS_SCHEMA = T.StructType([
     T.StructField("published_on", T.TimestampType()),
 ])
 
-BUCKETS_SCHEMA = T.StructType([
+COMMITS_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
     T.StructField("bucket", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -115,8 +117,8 @@ class Store:
     # Bucketed tables: a merge rewrites only the buckets its patches touch.
 
     def _latest_buckets(self, table: str) -> dict[int, str]:
-        manifest = self.read(f"{table}/_buckets", BUCKETS_SCHEMA)
-        latest = (manifest.groupBy("bucket")
+        commits = self.read("_commits", COMMITS_SCHEMA).filter(F.col("table") == table)
+        latest = (commits.groupBy("bucket")
                   .agg(F.max_by("path", F.struct("published_on", "version")).alias("path")).collect())
         return {r["bucket"]: r["path"] for r in latest if r["path"]}
 
@@ -127,36 +129,63 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def commit(self) -> Commit:
+        """A set of merges that readers see together: ``with store.commit() as c: c.merge(...)``."""
+        return Commit(self)
+
     def merge_bucketed(self, table: str, patches: DataFrame, key: str, schema: T.StructType,
                        merge: Callable[[DataFrame, DataFrame], DataFrame],
                        width: int = DEFAULT_BUCKET_WIDTH) -> None:
+        """Merge ``patches`` into one bucketed table; see ``Commit.merge``."""
+        with self.commit() as commit:
+            commit.merge(table, patches, key, schema, merge, width)
+
+
+class Commit:
+    """Merges into bucketed tables, published by one row set in the commit log when the block ends without an error.
+
+    The log grows by one file, which appears whole or not at all. Files of a commit that broke off are never read.
+    """
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.rows: list[tuple] = []
+
+    def __enter__(self) -> Commit:
+        return self
+
+    def __exit__(self, kind, error, trace) -> None:
+        if kind is None and self.rows:
+            now = dt.datetime.now(dt.timezone.utc)
+            rows = self.store.spark.createDataFrame([(*row, now) for row in self.rows], COMMITS_SCHEMA)
+            self.store.append("_commits", rows.coalesce(1))
+
+    def merge(self, table: str, patches: DataFrame, key: str, schema: T.StructType,
+              merge: Callable[[DataFrame, DataFrame], DataFrame],
+              width: int = DEFAULT_BUCKET_WIDTH) -> None:
         """Merge ``patches`` into a bucketed table, rewriting only the buckets they touch.
 
         Rows live in key-range buckets (``key_bucket(key, width)``); the width must
-        stay the same for the life of a table. The touched bucket numbers (one per
-        key range in the patch) are read on the driver; only those buckets' latest
-        files are read, ``merge(old_rows, patches)`` is written as a new version of
-        them, and the manifest then points those buckets at it. Untouched buckets
-        keep their files, so the cost of a merge follows the patch, not the table.
-        A version written but not yet in the manifest is never read.
+        stay the same for the life of a table, and a commit merges into a table once.
+        The touched bucket numbers (one per key range in the patch) are read on the
+        driver; only those buckets' latest files are read, and ``merge(old_rows, patches)``
+        is written as a new version of them. Untouched buckets keep their files, so the
+        cost of a merge follows the patch, not the table.
         """
-        bucket = key_bucket(key, width)
+        store, bucket = self.store, key_bucket(key, width)
         touched = sorted(r[0] for r in patches.select(bucket.alias("b")).distinct().collect())
         if not touched:
             return
-        latest = self._latest_buckets(table)
+        latest = store._latest_buckets(table)
         old_paths = [latest[b] for b in touched if b in latest]
-        old = (self.spark.read.schema(schema).parquet(*old_paths) if old_paths
-               else self.spark.createDataFrame([], schema))
+        old = (store.spark.read.schema(schema).parquet(*old_paths) if old_paths
+               else store.spark.createDataFrame([], schema))
         merged = merge(old, patches).withColumn(_BUCKET_COL, bucket)
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.path(table)}/data/{version}"
+        path = f"{store.path(table)}/data/{version}"
         (merged.repartition(_BUCKET_COL).write.mode("errorifexists")
          .partitionBy(_BUCKET_COL).parquet(path))
         marker = f"/{_BUCKET_COL}="
         written = {int(f.split(marker, 1)[1].split("/", 1)[0])
-                   for f in self.spark.read.parquet(path).inputFiles() if marker in f}
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(b, version, f"{path}/{_BUCKET_COL}={b}" if b in written else None, now) for b in touched]
-        self.append(f"{table}/_buckets", self.spark.createDataFrame(rows, BUCKETS_SCHEMA).coalesce(1))
-
+                   for f in store.spark.read.parquet(path).inputFiles() if marker in f}
+        self.rows += [(table, b, version, f"{path}/{_BUCKET_COL}={b}" if b in written else None) for b in touched]
