@@ -62,14 +62,14 @@ def _ts(value: dt.datetime):
 ACK_STORED_SCHEMA = T.StructType([*ACK_SCHEMA.fields, T.StructField("log_range", T.LongType())])
 
 
-def acknowledged(store: Store) -> DataFrame:
-    """Acknowledged log ids, with the ``log_range`` they are partitioned by."""
-    return store.read("acknowledged", ACK_STORED_SCHEMA)
+def acknowledged(store: Store, table: str = "acknowledged") -> DataFrame:
+    """Acknowledged log ids, with the ``log_range`` they are partitioned by; each log has its own ``table``."""
+    return store.read(table, ACK_STORED_SCHEMA)
 
 
-def append_acknowledged(store: Store, acks: DataFrame) -> None:
+def append_acknowledged(store: Store, acks: DataFrame, table: str = "acknowledged") -> None:
     """Append acknowledgements (``log_id, table, acknowledged_on``), partitioned by log-id range."""
-    store.append("acknowledged", acks.withColumn("log_range", ch.log_range(F.col("log_id"))),
+    store.append(table, acks.withColumn("log_range", ch.log_range(F.col("log_id"))),
                  partition_by=["log_range"])
 
 

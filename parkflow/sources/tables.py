@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("entity", S), ("number", I), ("name", S), ("label", S), ("type", S)),
 }
 SCHEMAS["crm_event"] = SCHEMAS["change_event"]
+SCHEMAS["membership_log"] = SCHEMAS["change_log"]
 
 
 def table_path(base: str, name: str) -> str:

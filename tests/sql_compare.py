@@ -8,7 +8,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["shop_customer", "postal_address", "customer_attribute", "shop_order", "order_line",
           "product", "product_link", "change_log", "subscription", "change_event", "audit_entry",
-          "audit_column", "shop_record", "crm_event"]
+          "audit_column", "shop_record", "crm_event", "membership_log", "list_page"]
 
 
 def data_dir(name: str) -> str:
