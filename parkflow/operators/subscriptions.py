@@ -29,9 +29,8 @@ def discover_categories(subscriptions: DataFrame, known: Sequence[str]) -> DataF
 ORDERED_PART_IDS = 100_000
 
 
-def subscribed_categories(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per contact email, the category codes of its active subscriptions in id order."""
-    emails = contacts(customers).select("email").distinct()
+def category_lists(subscriptions: DataFrame, emails: DataFrame) -> DataFrame:
+    """Per clean email of ``emails``, the category codes of its active subscriptions in id order, repeats kept."""
     rows = (subscriptions.filter(F.col("active"))
             .select(clean_email("email").alias("email"), "id", blank_as_null("category").alias("code"))
             .filter(F.col("email").isNotNull() & F.col("code").isNotNull())
@@ -47,6 +46,11 @@ def subscribed_categories(subscriptions: DataFrame, customers: DataFrame) -> Dat
         F.array_join(F.transform(ordered, lambda e: e["_text"]), ",").alias("categories"))
 
 
+def subscribed_categories(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per contact email, the category codes of its active subscriptions in id order."""
+    return category_lists(subscriptions, contacts(customers).select("email").distinct())
+
+
 def get_or_create_contacts(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """Link each subscriber email to the least-id contact with it, or create one contact per email.
 

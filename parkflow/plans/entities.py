@@ -43,28 +43,32 @@ def customer_ages(attributes: DataFrame, as_of: dt.date) -> DataFrame:
 def campaign_purchases(t: Tables, as_of: dt.datetime = CAMPAIGN_AS_OF,
                        category: str = CAMPAIGN_CATEGORY,
                        families: tuple[str, ...] = CAMPAIGN_FAMILIES,
-                       lookback_days: int = CAMPAIGN_LOOKBACK_DAYS) -> DataFrame:
-    """Recent orders of the campaign's products whose buyer subscribed to the campaign."""
+                       lookback_days: int = CAMPAIGN_LOOKBACK_DAYS, emails: DataFrame | None = None) -> DataFrame:
+    """Recent orders of the campaign's products whose buyer subscribed to the campaign.
+
+    With ``emails`` (clean, one row each) only these buyers' orders and lines are read on.
+    """
     start = as_of - dt.timedelta(days=lookback_days)
     fam = t.product.filter((F.col("type") == 10) & F.col("name").isin(*families)).select(
         F.col("id").alias("parent_id"))
     campaign_products = t.product.join(fam, "parent_id", "left_semi").select(F.col("id").alias("product_id"))
-    orders = (t.shop_order
-              .filter((F.col("created_on") >= F.lit(start)) & (F.col("created_on") < F.lit(as_of))
-                      & F.col("status").isin(20, 30))
-              .select(F.col("id").alias("order_id"), "customer_id", "created_on"))
-    lines = (t.order_line.join(campaign_products, "product_id", "left_semi")
-             .select(F.col("id").alias("line_id"), "order_id", "attributes_xml")
-             .join(orders.select("order_id"), "order_id", "left_semi"))
-    first_line = lines.groupBy("order_id").agg(
-        F.min_by("attributes_xml", "line_id").alias("attributes_xml"))
     subscribers = (t.subscription.filter(F.lower(F.trim("category")) == category.lower())
                    .select(clean_email("email").alias("email")).filter(F.col("email").isNotNull())
                    .distinct())
-    buyers = t.shop_customer.select(F.col("id").alias("customer_id"), clean_email("email").alias("email"))
-    chosen = (orders.join(first_line, "order_id")
-              .join(buyers, "customer_id")
+    if emails is not None:
+        subscribers = subscribers.join(emails, "email", "left_semi")
+    buyers = (t.shop_customer.select(F.col("id").alias("customer_id"), clean_email("email").alias("email"))
               .join(subscribers, "email", "left_semi"))
+    orders = (t.shop_order
+              .filter((F.col("created_on") >= F.lit(start)) & (F.col("created_on") < F.lit(as_of))
+                      & F.col("status").isin(20, 30))
+              .select(F.col("id").alias("order_id"), "customer_id", "created_on")
+              .join(buyers, "customer_id"))
+    first_line = (t.order_line.join(campaign_products, "product_id", "left_semi")
+                  .select(F.col("id").alias("line_id"), "order_id", "attributes_xml")
+                  .join(orders.select("order_id"), "order_id", "left_semi")
+                  .groupBy("order_id").agg(F.min_by("attributes_xml", "line_id").alias("attributes_xml")))
+    chosen = orders.join(first_line, "order_id")
     return (with_visit_date(chosen, "attributes_xml", F.lit(as_of.date()))
             .select("order_id", "email", F.to_date("created_on").alias("purchase_date"),
                     F.col("visit.visit_date").alias("visit_date")))

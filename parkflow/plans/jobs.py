@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 
-from parkflow.plans import audit, entities, events, memberships, park_data, reports, sync
+from parkflow.plans import audit, entities, events, memberships, park_data, reports, subscriptions, sync
 
 JOBS = {
     "daily_manifest": reports.daily_manifest_job,
@@ -74,6 +74,7 @@ JOBS = {
     "check_contacts": events.check_contacts_job,
     "check_date_ranges": events.check_date_ranges_job,
     "sync_pending_memberships": memberships.sync_pending_memberships_job,
+    "sync_subscriptions": subscriptions.sync_subscriptions_job,
     "sync_park_data": park_data.sync_park_data_job,
     "conform_event_stock": park_data.conform_event_stock_job,
     "conform_price_calendar": park_data.conform_price_calendar_job,
