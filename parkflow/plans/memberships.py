@@ -71,7 +71,8 @@ def sync_memberships(passes: DataFrame, co_members: DataFrame, bookings: DataFra
                .join(holders.select(F.col("pass_id").alias("source_id"), "email"), "source_id")
                .select(F.col("member_contact_id").alias("contact_id"), "email", "first_name", "last_name")
                .dropDuplicates(["contact_id"]))
-    store.append("member_contact", created)
+    stored = store.read("member_contact", created.schema).select("contact_id")
+    store.append("member_contact", created.join(stored, "contact_id", "left_anti"))
 
     members = conform_co_members(co_members, as_of)
     live_passes = merged.select(F.col("source_id").alias("pass_id"), F.lit(True).alias("_pass_known"))

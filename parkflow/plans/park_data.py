@@ -22,6 +22,7 @@ ENTITIES = {"eventstock": ("event_stock", (ch.SYNC_WRITER_ID,)), "pricecalendar"
 
 def merge_rows(commit: Commit, table: str, rows: DataFrame, clears: tuple[str, ...] = ()) -> None:
     """Merge conformed rows by ``source_id``; nulls keep the CRM's value but in the columns that they clear."""
+    rows = rows.withColumn("state", F.lit(0))
     columns = [c for c in rows.columns if c != "source_id"]
     commit.merge(table, rows, "source_id", rows.schema, lambda old, patch: upsert(old, patch, "source_id", columns, replace=clears))
 

@@ -24,7 +24,7 @@ CATEGORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("code
 # What the CRM holds per email, besides the sign-ups themselves.
 PROFILE_SCHEMA = T.StructType([T.StructField("slot", T.LongType()), T.StructField("email", T.StringType()), T.StructField("categories", T.StringType()),
                                T.StructField("purchase_date", T.DateType()), T.StructField("visit_date", T.DateType())])
-SIGN_UP_COLUMNS = ["name", "email", "active", "first_name", "last_name", "category", "created_on", "contact_id"]
+SIGN_UP_COLUMNS = ["name", "email", "active", "first_name", "last_name", "category", "created_on", "contact_id", "state"]
 
 
 def email_profiles(t: Tables, emails: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def sync_subscriptions(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> D
     unseen = t.subscription.withColumn("code_key", F.lower(blank_as_null("category"))).join(codes, "code_key", "left_semi")
     categories = store.fixed("new_categories", discover_categories(unseen, KNOWN_CATEGORIES).join(known, "code_key", "left_anti"))
 
-    sign_ups = written.select("source_id", *SIGN_UP_COLUMNS)
+    sign_ups = written.withColumn("state", F.lit(0)).select("source_id", *SIGN_UP_COLUMNS)
     with store.commit() as commit:
         add_contacts(commit, people.filter("created").select("email", "contact_id"))
         commit.merge("subscription", sign_ups, "source_id", sign_ups.schema,

@@ -4,10 +4,9 @@ Order of work in ``sync_orders`` (safe to rerun at every step):
 
 1. Fix the set of pending log entries read, by writing it to the run folder.
 2. Split the pending orders into ready and held (customer not yet a contact).
-3. Conform ready orders and merge them into the order target as a new version.
-4. Conform and write the lines of the written orders.
-5. Append status rows (written) and error rows (held, rejected lines).
-6. Append the ids of the log entries read for written orders to the
+3. Merge ready orders, their lines, notes and discount usage into the CRM tables, in one commit.
+4. Append status rows (written) and error rows (held, rejected lines).
+5. Append the ids of the log entries read for written orders to the
    acknowledgement table. Held orders' entries stay pending and are retried.
 
 Acknowledging log ids (not entity and key) keeps an entry that arrives during a
@@ -25,10 +24,11 @@ from pyspark.sql import types as T
 
 from parkflow.functions.columns import blank_as_null, clean_email, map_codes, GENDER_CODES
 from parkflow.operators import changes as ch
-from parkflow.operators.conform import conform_order_lines, conform_orders, conform_customers
+from parkflow.operators.conform import conform_order_lines, conform_orders
 from parkflow.operators.merge import soft_delete, upsert
 from parkflow.operators.orders import require_parent
-from parkflow.operators.profiles import customer_names, pivot_attributes
+from parkflow.operators.profiles import pivot_attributes
+from parkflow.operators.util import union_all
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
 from parkflow.sources.tables import MONEY, SCHEMAS, Tables
@@ -49,6 +49,7 @@ ORDER_TARGET_SCHEMA = T.StructType([
     T.StructField("tax", MONEY), T.StructField("discount", MONEY), T.StructField("total", MONEY),
     T.StructField("refunded", MONEY), T.StructField("currency", T.StringType()),
     T.StructField("created_on", T.TimestampType()), T.StructField("ticketing_number", T.StringType()),
+    T.StructField("state", T.IntegerType()),
 ])
 ORDER_COLUMNS = [f.name for f in ORDER_TARGET_SCHEMA.fields if f.name != "source_id"]
 
@@ -107,14 +108,18 @@ def sync_orders(t: Tables, store: Store, as_of: dt.datetime = AS_OF,
     outcomes = store.fixed(f"order_outcomes_{run_tag}", outcomes)
     written = outcomes.filter(F.col("outcome") == "written")
 
-    # Orders: merge the patches of written orders into the key ranges of the target they touch.
-    store.merge_bucketed("order", written.select("source_id", *ORDER_COLUMNS), "source_id", ORDER_TARGET_SCHEMA,
-                         lambda old, patch: upsert(old, patch, "source_id", ORDER_COLUMNS))
-
-    # Lines of written orders.
-    lines = conform_order_lines(t.order_line.join(
-        written.select(F.col("source_id").alias("order_id")), "order_id", "left_semi"))
-    lines = store.publish("order_line", lines)
+    lines = store.fixed(f"order_lines_{run_tag}", conform_order_lines(t.order_line.join(
+        written.select(F.col("source_id").alias("order_id")), "order_id", "left_semi")))
+    details = store.fixed(f"order_details_{run_tag}", order_details(t, written.select(F.col("source_id").alias("id"))))
+    line_columns = [c for c in lines.columns if c != "line_id"]
+    with store.commit() as commit:
+        commit.merge("order", written.withColumn("state", F.lit(0)).select("source_id", *ORDER_COLUMNS), "source_id", ORDER_TARGET_SCHEMA,
+                     lambda old, patch: upsert(old, patch, "source_id", ORDER_COLUMNS))
+        commit.merge("order_line", lines, "line_id", lines.schema,
+                     lambda old, patch: upsert(old, patch, "line_id", line_columns, replace=line_columns))
+        for kind, target in DETAIL_TABLES.items():
+            commit.merge(target, details.filter(F.col("kind") == kind).drop("kind"), "source_id", DETAIL_SCHEMA,
+                         lambda old, patch: upsert(old, patch, "source_id", DETAIL_COLUMNS, replace=DETAIL_COLUMNS))
 
     # Status and error logs.
     now = _ts(as_of)
@@ -156,28 +161,28 @@ DETAIL_SCHEMA = T.StructType([
     T.StructField("source_id", T.LongType()), T.StructField("order_id", T.LongType()), T.StructField("text", T.StringType()),
     T.StructField("display_to_customer", T.BooleanType()), T.StructField("discount_id", T.LongType()),
     T.StructField("created_on", T.TimestampType())])
+DETAIL_TABLES = {"note": "order_note", "usage": "discount_usage"}
 
 
-def sync_order_details(t: Tables, store: Store, outcomes: DataFrame) -> DataFrame:
-    """Merge the notes and discount usage of the orders that ``sync_orders`` wrote; returns these records.
-
-    Notes go to the order's customer, so those of guest orders are left out.
-    """
-    written = outcomes.filter(F.col("outcome") == "written").select(F.col("order_id").alias("id"))
+def order_details(t: Tables, written: DataFrame) -> DataFrame:
+    """Notes and discount usage of the orders in ``written`` (``id``). Notes go to the order's customer, so guests have none."""
     orders = (t.shop_order.join(written, "id", "left_semi").groupBy(F.col("id").alias("order_id"))
               .agg(F.max(F.coalesce("customer_id", F.lit(0))).alias("customer_id")))
     note = F.col("kind") == "order_note"
     rows = (t.shop_record.filter((F.col("kind") == "discount_usage") | (note & (F.col("id") > 0))).join(orders.alias("o"), "order_id")
             .filter(~note | (F.col("o.customer_id") != 0)).dropDuplicates(["kind", "id"]))
-    rows = store.fixed("order_details", rows.select(
+    return rows.select(
         F.when(note, "note").otherwise("usage").alias("kind"), F.col("id").alias("source_id"), "order_id",
         F.when(note, F.coalesce("note", F.lit(""))).alias("text"),
         F.when(note, F.coalesce("display_to_customer", F.lit(False))).alias("display_to_customer"),
-        F.when(~note & (F.col("discount_id") > 0), F.col("discount_id")).alias("discount_id"), "created_on"))
-    for kind, target in (("note", "order_note"), ("usage", "discount_usage")):
-        store.merge_bucketed(target, rows.filter(F.col("kind") == kind).drop("kind"), "source_id", DETAIL_SCHEMA,
-                             lambda old, patch: upsert(old, patch, "source_id", DETAIL_COLUMNS, replace=DETAIL_COLUMNS))
-    return rows
+        F.when(~note & (F.col("discount_id") > 0), F.col("discount_id")).alias("discount_id"), "created_on")
+
+
+def written_details(store: Store, outcomes: DataFrame) -> DataFrame:
+    """The CRM's notes and discount usage of the orders written in the run that gave ``outcomes``."""
+    written = outcomes.filter("outcome = 'written'").select("order_id")
+    return union_all([store.current_bucketed(table, DETAIL_SCHEMA).join(written, "order_id", "left_semi")
+                      .select(F.lit(kind).alias("kind"), *DETAIL_SCHEMA.fieldNames()) for kind, table in DETAIL_TABLES.items()])
 
 
 def applied_log(log: DataFrame, store: Store) -> DataFrame:
@@ -196,11 +201,11 @@ def sync_outcome_log(store: Store) -> DataFrame:
     return rows.groupBy("target_table", "entity_id").agg(latest).select("target_table", "entity_id", "latest.*")
 
 
-def children_of_accepted(store: Store) -> DataFrame:
-    """Lines written for accepted orders in the latest run on the store."""
+def children_of_accepted(store: Store, outcomes: DataFrame) -> DataFrame:
+    """The CRM's lines of the orders written in the run that gave ``outcomes``."""
     schema = conform_order_lines(store.spark.createDataFrame([], SCHEMAS["order_line"])).schema
-    return store.current("order_line", schema).select("line_id", "order_id", "product_id", "quantity",
-                        F.col("unit_incl_tax").alias("unit_price"),
+    lines = store.current_bucketed("order_line", schema).join(outcomes.filter("outcome = 'written'").select("order_id"), "order_id", "left_semi")
+    return lines.select("line_id", "order_id", "product_id", "quantity", F.col("unit_incl_tax").alias("unit_price"),
                         F.col("total_incl_tax").alias("line_total"))
 
 
@@ -227,11 +232,15 @@ def customer_changes(t: Tables, store: Store | None = None) -> DataFrame:
     return own.unionByName(via_attr)
 
 
-def customer_rows(t: Tables) -> DataFrame:
-    """Every shop customer as a CRM contact row (before the eligibility test)."""
-    names = customer_names(t.customer_attribute)
-    gender = pivot_attributes(t.customer_attribute, ("Gender",)).select(
-        "customer_id", map_codes("gender", GENDER_CODES).cast("int").alias("gender_code"))
+def customer_rows(t: Tables, changed: DataFrame) -> DataFrame:
+    """The customers in ``changed`` (``customer_id``) as CRM contact rows (before the eligibility test).
+
+    Attributes of all others are left out before they are pivoted.
+    """
+    own = t.customer_attribute.join(changed.select(F.col("customer_id").alias("entity_id")), "entity_id", "left_semi")
+    profile = pivot_attributes(own, ("FirstName", "LastName", "Company", "Gender")).select(
+        "customer_id", *[F.trim(c).alias(c) for c in ("first_name", "last_name", "company")],
+        map_codes("gender", GENDER_CODES).cast("int").alias("gender_code"))
     addr = t.postal_address.select("id", "line1", "city")
     billing = addr.select(F.col("id").alias("billing_address_id"),
                           F.col("line1").alias("billing_line1"), F.col("city").alias("billing_city"))
@@ -242,8 +251,8 @@ def customer_rows(t: Tables) -> DataFrame:
         F.col("id").alias("customer_id"), clean_email("email").alias("email"),
         blank_as_null("account_number").alias("account_number"),
         F.when(live, 0).otherwise(1).cast("int").alias("state"),
-        "billing_address_id", "shipping_address_id")
-    return (base.join(names, "customer_id", "left").join(gender, "customer_id", "left")
+        "billing_address_id", "shipping_address_id").join(changed, "customer_id", "left_semi")
+    return (base.join(profile, "customer_id", "left")
             .join(billing, "billing_address_id", "left").join(shipping, "shipping_address_id", "left")
             .select("customer_id", *CONTACT_COLUMNS))
 
@@ -253,7 +262,7 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
     spark = t.spark
     changes = customer_changes(t, store)
     changes = store.fixed("customer_changes", changes)
-    candidates = customer_rows(t).join(changes.select("customer_id").distinct(), "customer_id")
+    candidates = customer_rows(t, changes.select("customer_id").distinct())
     ok = F.col("email").isNotNull() & F.col("account_number").isNotNull()
     candidates = store.fixed("customer_rows", candidates.withColumn("_ok", ok))
     good = candidates.filter("_ok").drop("_ok")
@@ -276,46 +285,37 @@ def sync_customers(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataF
 # Deleted entities, by lower-case log name, that also get the shop origin tag.
 ORIGIN_TAGGED = ("order", "customer", "product", "newslettersubscription")
 
-DELETED_KEY_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructField("entity_id", T.LongType())])
-
+# CRM tables of the entities that syncs write, with their keys. All hold a ``state``.
+CRM_TABLES = {"order": ("order", "source_id"), "customer": ("contact", "customer_id"), "newslettersubscription": ("subscription", "source_id"),
+              "eventstock": ("event_stock", "source_id"), "pricecalendar": ("price_calendar", "source_id"), "blackoutcalendar": ("blackout_calendar", "source_id")}
 
-def deletion_targets(t: Tables) -> dict[str, DataFrame]:
-    """``source_id`` and ``state`` of every record that a deletion can name, by lower-case log entity name."""
-    def active(rows: DataFrame, key: str = "id") -> DataFrame:
-        return rows.select(F.col(key).cast("bigint").alias("source_id"), F.lit(0).alias("state")).distinct()
-
-    records = {"discount": "discount", "eventstock": "event_stock", "pricecalendar": "price_calendar",
-               "blackoutcalendar": "blackout_calendar"}
-    # Categories and tags have no table of their own; products link to them.
-    linked = {"category": "category", "producttag": "tag"}
-    return {
-        "order": conform_orders(t.shop_order).select("source_id", F.lit(0).alias("state")),
-        "customer": conform_customers(t.shop_customer).select("source_id", "state"),
-        "product": active(t.product),
-        "newslettersubscription": active(t.subscription),
-        "address": active(t.postal_address),
-        "genericattribute": active(t.customer_attribute),
-        **{entity: active(t.shop_record.filter(F.col("kind") == kind)) for entity, kind in records.items()},
-        **{entity: active(t.product_link.filter(F.col("link_kind") == kind), "other_id") for entity, kind in linked.items()},
-    }
+# Entities of which the CRM keeps the state alone, in one table.
+STATE_ONLY = ("address", "genericattribute", "discount", "category", "producttag")
+STATE_SCHEMA = T.StructType([T.StructField("entity", T.StringType()), T.StructField("source_id", T.LongType()), T.StructField("state", T.IntegerType())])
 
 
 def soft_delete_records(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Apply pending shop deletions: state 1 in each target table; acknowledge the tombstones.
+    """Apply pending shop deletions: state 1 in the CRM's tables; acknowledge the tombstones.
 
-    Entries acknowledged by an earlier run are not applied again, and only entries read here are acknowledged.
-    Entries of an entity without a target table are neither applied nor returned, and stay pending.
-    The keys of all deletions are kept, so a later run leaves earlier ones at state 1.
+    Only key ranges with deletions are rewritten, all in one commit, and no record is created. Entries acknowledged by
+    an earlier run are not applied again. Entries of an unknown entity are neither applied nor returned, and stay pending.
     """
-    targets = deletion_targets(t)
     gone = t.change_log.filter((F.col("record_state") == "Deleted") & F.col("date_sync").isNull()
-                               & F.lower("entity_name").isin(*targets))
+                               & F.lower("entity_name").isin(*CRM_TABLES, *STATE_ONLY, "product"))
     gone = store.fixed("deleted_entries", ch.not_acknowledged(gone, acknowledged(store)))
-    tomb = ch.tombstones(gone)
-    store.append("deleted_key", tomb.select("entity", "entity_id"))
-    deleted = store.read("deleted_key", DELETED_KEY_SCHEMA)
-    for entity, target in targets.items():
-        store.publish(f"deleted_{entity}", soft_delete(target, deleted.filter(F.col("entity") == entity)))
+    tomb = store.fixed("tombstones", ch.tombstones(gone))
+    with store.commit() as commit:
+        for entity, (table, key) in CRM_TABLES.items():
+            schema = store.current_schema(table)
+            if schema is not None:
+                hits = tomb.filter(F.col("entity") == entity)
+                commit.merge(table, hits.select(F.col("entity_id").alias(key), "entity_id"), key, schema,
+                             lambda old, hits, key=key: soft_delete(old, hits, key))
+        states = tomb.filter(F.col("entity").isin(*STATE_ONLY)).select("entity", F.col("entity_id").alias("source_id"), F.lit(1).alias("state"))
+        commit.merge("record_state", states, "source_id", STATE_SCHEMA, lambda old, new: old.unionByName(new).dropDuplicates(["entity", "source_id"]))
+    products = tomb.filter("entity = 'product'")
+    if not products.isEmpty():
+        store.publish("product", soft_delete(store.current("product", PRODUCT_TARGET_SCHEMA), products))
     now = _ts(as_of)
     append_acknowledged(store, gone.select(F.col("id").alias("log_id"), F.lower("entity_name").alias("table"),
                                            now.alias("acknowledged_on")))
@@ -336,7 +336,7 @@ def sync_orders_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sync_order_details_job(spark: SparkSession, base: str) -> DataFrame:
     t, store = Tables(spark, base), _store(spark, "sync_order_details")
-    return sync_order_details(t, store, sync_orders(t, store))
+    return written_details(store, sync_orders(t, store))
 
 
 def acknowledge_changes_job(spark: SparkSession, base: str) -> DataFrame:
@@ -354,8 +354,7 @@ def sync_outcome_log_job(spark: SparkSession, base: str) -> DataFrame:
 
 def children_of_accepted_job(spark: SparkSession, base: str) -> DataFrame:
     store = _store(spark, "children_of_accepted")
-    sync_orders(Tables(spark, base), store)
-    return children_of_accepted(store)
+    return children_of_accepted(store, sync_orders(Tables(spark, base), store))
 
 
 def sync_customers_job(spark: SparkSession, base: str) -> DataFrame:
@@ -452,8 +451,9 @@ def sync_catalog(t: Tables, store: Store, as_of: dt.datetime = AS_OF) -> DataFra
             # After the adds and removes, the CRM holds the wanted multiset.
             new_state = wanted
         else:
-            delta = reconcile.reconcile_links(links, t.product,
-                                              kind, "other_id", published_only=True)
+            published = t.product.filter("published").select(F.col("id").alias("product_id"))
+            wanted = reconcile.link_pairs(links, kind, "shop", "other_id").join(published, "product_id", "left_semi")
+            delta = reconcile.reconcile_pairs(wanted, current, ["product_id", "other_id"])
             added_n = delta.filter(F.col("action") == "add").count()
             removed_n = delta.filter(F.col("action") == "remove").count()
             new_state = delta.filter(F.col("action") != "remove").select("product_id", "other_id")

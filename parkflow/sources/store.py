@@ -129,6 +129,11 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def current_schema(self, table: str) -> T.StructType | None:
+        """The stored columns of a bucketed table, or none before the first merge."""
+        paths = sorted(self._latest_buckets(table).values())
+        return self.spark.read.parquet(paths[-1]).schema if paths else None
+
     def commit(self) -> Commit:
         """A set of merges that readers see together: ``with store.commit() as c: c.merge(...)``."""
         return Commit(self)
@@ -160,6 +165,10 @@ class Commit:
             rows = self.store.spark.createDataFrame([(*row, now) for row in self.rows], COMMITS_SCHEMA)
             self.store.append("_commits", rows.coalesce(1))
 
+    def clear_above(self, table: str, bucket: int) -> None:
+        """Leave out the rows of all buckets after ``bucket``."""
+        self.rows += [(table, b, "", None) for b in self.store._latest_buckets(table) if b > bucket]
+
     def merge(self, table: str, patches: DataFrame, key: str, schema: T.StructType,
               merge: Callable[[DataFrame, DataFrame], DataFrame],
               width: int = DEFAULT_BUCKET_WIDTH) -> None:
