@@ -66,30 +66,38 @@ def read_phrases(docs: pa.Table, longest: int) -> Iterator[tuple[list[str], Phra
         yield names, Phrases(buf, offsets, langs.indices.to_numpy()[lo:hi], salt, longest)
 
 
-def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys in order, with the sum of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
+def add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ones of ordered keys, the sum of each one's counts (or how often it occurs), and where it begins."""
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    if counts is None or not len(keys):
+        return keys[first], np.diff(np.append(first, len(keys))), first
+    return keys[first], np.add.reduceat(counts, first), first
+
+
+def different(docs: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different phrase hashes of a block in order, and how often each occurs."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64)), *(np.unique(p.hash, return_counts=True) for _, p in read_phrases(docs, longest))]
+    keys, counts = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(keys)
+    return add_up(keys[order], counts[order])[:2]
 
 
 class Block:
     """All phrases of a block: their different hashes in order, how often each occurs, and one place of each."""
 
     def __init__(self, docs: pa.Table, longest: int):
-        self.names, self.parts, hashes = [], [], [np.empty(0, np.uint64)]
+        self.names, self.parts, self.offsets, found = [], [], [0], [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
         for self.names, part in read_phrases(docs, longest):
-            hashes.append(part.hash)
+            order = np.argsort(part.hash)
+            keys, counts, first = add_up(part.hash[order])
+            found.append((keys, counts, order[first] + self.offsets[-1]))
+            self.offsets.append(self.offsets[-1] + len(order))
             part.hash = None
             self.parts.append(part)
-        self.offsets = np.cumsum([len(h) for h in hashes])
-        every = np.concatenate(hashes)
-        del hashes
-        order = np.argsort(every)
-        every = every[order]
-        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
-        self.keys, self.counts, self.places = every[first], np.diff(np.append(first, len(every))), order[first]
+        keys, counts, places = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(keys)
+        self.keys, self.counts, first = add_up(keys[order], counts[order])
+        self.places = places[order][first]
 
     def counted(self, chosen: np.ndarray) -> pa.Table:
         """lang, words, phrase and n of the chosen phrases, and with 0 words of all words of a language."""
@@ -126,7 +134,9 @@ def frequent_in_a_shard(blocks: np.ndarray, keys: list[np.ndarray], counts: list
     for shard in range(SHARDS):
         own = np.flatnonzero(blocks % SHARDS == shard)
         if len(own):
-            different, n = add_up(np.concatenate([keys[i] for i in own]), np.concatenate([counts[i] for i in own]).astype(np.int64))
+            every, n = np.concatenate([keys[i] for i in own]), np.concatenate([counts[i] for i in own]).astype(np.int32)
+            order = np.argsort(every)
+            different, n, _ = add_up(every[order], n[order])
             found.append(different[n >= support])
     return np.unique(np.concatenate(found))
 
@@ -139,8 +149,7 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     dealt = docs.select("lang", "text", F.pmod("place", F.lit(blocks)).cast("int").alias("block"))
 
     def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        own = Block(rows, longest)
-        keys, counts = own.keys, own.counts
+        keys, counts = different(rows, longest)
         out = [(key[0].as_py(), b, keys[lo:hi].astype(np.uint32).tobytes(), np.minimum(counts[lo:hi], support).astype(np.uint8).tobytes()) for b, lo, hi in in_buckets(keys, buckets)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["block", "bucket", "keys", "counts"])
 
