@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from parkflow.functions.columns import stable_guid
 from parkflow.operators import events as ev
 from parkflow.operators import records
+from parkflow.operators.merge import upsert
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables, table_pattern
+from parkflow.streaming import consent
 from parkflow.streaming import events as stream_events
 
 STOCK_MESSAGE_COLUMNS = ["event_id", "message", "key", "shop_id", "delta", "active"]
@@ -68,12 +70,16 @@ def subscription_outbox_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_cases_job(spark: SparkSession, base: str) -> DataFrame:
-    cases = ev.route_cases(_events(spark, base))
+    """Cases opened by the streaming job over the change-event table, each linked to its email."""
     store = Store(spark, run_dir(spark, "route_cases"))
-    store.append("cases", cases)
-    written = store.read("cases", cases.schema)
-    store.append("email_case_link", case_links(written))
-    return written
+    cases = stream_events.run_case_routing(spark, table_pattern(base, "change_event"), Tables(spark, base).shop_customer, store, store.path("checkpoint"))
+    store.append("email_case_link", case_links(cases))
+    return cases.drop("contact_id")
+
+
+def consent_history_job(spark: SparkSession, base: str) -> DataFrame:
+    store = Store(spark, run_dir(spark, "consent_history"))
+    return consent.run_consent(spark, table_pattern(base, "list_page"), store, store.path("checkpoint"))
 
 
 def latch_case_sla_job(spark: SparkSession, base: str) -> DataFrame:
@@ -118,6 +124,8 @@ def link_case_senders(cases: DataFrame, customers: DataFrame, store: Store) -> D
     stored = store.read("sender_contact", "contact_id string, email string")
     linked = store.fixed("case_sender", records.case_senders(cases, customers, stored))
     store.append("sender_contact", linked.filter("created").select("contact_id", "email").distinct())
+    customer = linked.select("email_key", "contact_id")
+    store.merge_bucketed("case_customer", customer, "email_key", customer.schema, lambda old, new: upsert(old, new, "email_key", ["contact_id"]))
     return linked
 
 

@@ -79,6 +79,7 @@ JOBS = {
     "conform_event_stock": park_data.conform_event_stock_job,
     "conform_price_calendar": park_data.conform_price_calendar_job,
     "conform_blackouts": park_data.conform_blackouts_job,
+    "consent_history": events.consent_history_job,
     "record_history": events.record_history_job,
     "publish_products": events.publish_products_job,
     "blackout_calendar_outbox": events.blackout_calendar_outbox_job,
