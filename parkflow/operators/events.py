@@ -102,7 +102,7 @@ def outbound_filter(events: DataFrame) -> DataFrame:
 
 def contact_outbox(events: DataFrame) -> DataFrame:
     """Contact messages for the shop: CRM-made or not yet synced contacts."""
-    origin = F.trim(after("origin"))
+    origin = after("origin")
     fires = (origin.isNull() | (origin == "") | (F.lower(origin) == "crm")) | ~has_shop_id()
     rows = (of(events, "contact", ["create", "update"]).filter(fires)
             .select("event_id", "key",
@@ -219,24 +219,29 @@ def case_type_of(image: Column) -> Column:
     return out
 
 
-def latch_case_sla(events: DataFrame) -> DataFrame:
-    """Per case: the first type ever set, the origin once it is 1-3 (else the last), start time.
-
-    Conditional ``min_by``/``max_by`` on ``seq``: a partial aggregate whose state
-    is one small row per case, in batch and in a streaming aggregation alike.
-    """
-    # Copies of an event change no minimum or maximum, and a stream would have to keep every event id.
+def latch_marks(events: DataFrame) -> DataFrame:
+    """Per case the events that decide its latch, each with its ``seq`` first; marks of parts of the events can be combined."""
+    # Copies of an event change no minimum or maximum, so redeliveries needn't be known.
     cases = of(events, "service_case", ["create", "update"], repeats=True)
-    kind = case_type_of(F.col("after"))
-    origin = F.col("after")["origin_code"]
-    settled = F.trim(origin).isin("1", "2", "3")
-    return cases.groupBy(F.col("key").alias("case_key")).agg(
-        F.min_by(kind, F.when(kind.isNotNull(), F.col("seq"))).alias("case_type"),
-        F.min_by(origin, F.when(settled, F.col("seq"))).alias("_settled"),
-        F.max_by(origin, F.col("seq")).alias("_last"),
-        F.min_by(F.col("ts"), F.when(F.col("op") == "create", F.col("seq"))).alias("sla_start"),
-    ).select("case_key", "case_type",
-             F.trim(F.coalesce("_settled", "_last")).try_cast("int").alias("origin"), "sla_start")
+    kind, origin = case_type_of(F.col("after")), F.col("after")["origin_code"]
+    return combine_marks(cases.select(
+        F.col("key").alias("case_key"), F.when(kind.isNotNull(), F.struct("seq", kind.alias("value"))).alias("typed"),
+        F.when(origin.isin("1", "2", "3"), F.struct("seq", origin.alias("value"))).alias("settled"), F.struct("seq", origin.alias("value")).alias("last"),
+        F.when(F.col("op") == "create", F.struct("seq", F.col("ts").alias("value"))).alias("started")))
+
+
+def combine_marks(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("case_key").agg(*[pick(c).alias(c) for c, pick in (("typed", F.min), ("settled", F.min), ("last", F.max), ("started", F.min))])
+
+
+def show_latch(marks: DataFrame) -> DataFrame:
+    return marks.select("case_key", F.col("typed.value").alias("case_type"), F.trim(F.coalesce("settled.value", "last.value")).try_cast("int").alias("origin"),
+                        F.col("started.value").alias("sla_start"))
+
+
+def latch_case_sla(events: DataFrame) -> DataFrame:
+    """Per case: the first type ever set, the origin once it is 1-3 (else the last), start time."""
+    return show_latch(latch_marks(events))
 
 
 def latest_images(events: DataFrame, entity: str) -> DataFrame:

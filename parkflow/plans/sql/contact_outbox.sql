@@ -3,7 +3,7 @@
 WITH e AS (SELECT DISTINCT * FROM change_event WHERE entity = 'contact' AND op IN ('create', 'update')),
 m AS (
   SELECT event_id, key, nullif(trim(after['shop_id']), '') AS sid,
-         trim(after['origin']) AS origin,
+         after['origin'] AS origin,
          nullif(trim(after['first_name']), '') AS first_name, nullif(trim(after['last_name']), '') AS last_name,
          nullif(trim(after['email']), '') AS email, nullif(trim(after['phone']), '') AS phone
   FROM e

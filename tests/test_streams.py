@@ -1,13 +1,18 @@
 """Streams give the batch result across several micro-batches and a restart."""
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from parkflow.operators import events as ev
+from parkflow.plans.contacts import NEW_CONTACT_SCHEMA
 from parkflow.plans.sync import sync_orders
 from parkflow.session import run_dir
 from parkflow.sources.store import Store
 from parkflow.sources.tables import Tables
 from parkflow.streaming import events as stream_events
+from parkflow.streaming.consent import UNREADABLE_SCHEMA, run_consent
 from parkflow.streaming.order_sync import order_sync_state, run_order_sync
 
 
@@ -45,6 +50,44 @@ def test_case_latch_stream_equals_batch_over_restart(spark, sf01):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_cases_and_contacts_are_opened_once_over_restart(spark, sf01):
+    t = Tables(spark, sf01)
+    root = run_dir(spark, "test_case_stream")
+    store, src = Store(spark, f"{root}/store"), f"{root}/src"
+    mail = t.change_event.filter("entity = 'email'")
+    parts = split_into_files(mail, "event_id", 3, lambda p: f"{root}/arrivals/p{p}")
+    for step in ((0, 1), (2, 0)):  # the restart also sees a file again
+        for i, p in enumerate(step):
+            spark.read.parquet(parts[p]).write.parquet(f"{src}/{step}-{i}".replace(" ", ""))
+        cases = stream_events.run_case_routing(spark, f"{src}/*", t.shop_customer, store, f"{root}/ck", max_files=1)
+    batch = ev.route_cases(mail)
+    assert cases.count() == batch.count() > 0
+    assert cases.drop("contact_id").exceptAll(batch).count() == 0
+    contacts = store.current_bucketed("new_contact", NEW_CONTACT_SCHEMA)
+    assert contacts.count() == contacts.select("email").distinct().count() > 0
+    assert cases.filter("contact_id is null and trim(customer_email) != ''").count() == 0
+
+
+def test_consent_does_not_depend_on_the_order_of_polls(spark, tmp_path):
+    # Pages made up for the test: overlapping polls, a status at one time twice, and a body that is cut off.
+    def page(*members):
+        return json.dumps({"members": [{"email_address": e, "status": s, "last_changed": f"2024-01-0{d}T00:00:00+00:00", "merge_fields": {}} for e, s, d in members]})
+
+    pages = [(1, page(("A@x.example", "subscribed", 1), ("b@x.example", "pending", 1))), (2, page(("a@x.example ", "unsubscribed", 3), ("a@x.example", "subscribed", 3))),
+             (3, page(("a@x.example", "subscribed", 2), ("a@x.example", "subscribed", 1), (" ", "subscribed", 1))), (4, page(("c@x.example", "subscribed", 1))[:60]), (5, page())]
+    day = lambda d: dt.datetime(2024, 1, d)
+    want = {("a@x.example", day(1), day(3), "subscribed", None), ("a@x.example", day(3), None, "unsubscribed", "subscribed"), ("b@x.example", day(1), None, "pending", None)}
+    for name, order in (("forward", pages), ("backward", [*pages[::-1], pages[0]])):
+        store, src = Store(spark, str(tmp_path / name)), str(tmp_path / f"{name}-pages")
+        for part in (order[:2], order[2:]):
+            for i, row in enumerate(part):
+                spark.createDataFrame([row], "id long, body string").coalesce(1).write.mode("append").parquet(src)
+            found = run_consent(spark, src, store, str(tmp_path / f"{name}-checkpoint"), max_files=2)
+        rows = found.select("email", *[F.date_format(c, "yyyy-MM-dd").alias(c) for c in ("valid_from", "valid_to")], "status", "previous_status").collect()
+        assert {tuple(r) for r in rows} == {(e, f"{a:%Y-%m-%d}", b and f"{b:%Y-%m-%d}", s, p) for e, a, b, s, p in want} and len(rows) == len(want)
+        assert {r["id"] for r in store.read("unreadable_page", UNREADABLE_SCHEMA).collect()} == {4}
+
+
 def test_order_sync_stream_equals_batch_and_rerun_is_empty(spark, sf01):
     t = Tables(spark, sf01)
     root = run_dir(spark, "test_order_stream")
