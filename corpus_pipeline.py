@@ -16,7 +16,9 @@ from parkflow.sources.tables import read_table
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """The documents with n_chars brought up to date."""
+    """The documents with n_chars, if they have it, brought up to date."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
