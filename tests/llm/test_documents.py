@@ -17,7 +17,7 @@ from parkflow.llm.decontaminate import contamination_report, remove_benchmark_sp
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import similar_components
 from parkflow.llm.packing import balance, pack, pack_documents
-from parkflow.llm.quality import quality_report
+from parkflow.llm.quality import count_grams, keep_good, kneser_ney, quality_report
 from parkflow.llm.record_files import frame, id_checksums, read_token_files, unframe, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import ByteRules, drop_repeated_bytes, remove_repeated_bytes, suffix_array
@@ -212,6 +212,58 @@ def test_odd_language_is_rejected(spark):
     assert [r.doc_id for r in quality_report(docs, folder(spark)).where("not kept").collect()] == [60]
 
 
+def test_gram_model(spark):
+    """The distributed model against the same estimates in plain Python."""
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("ab cé") for _ in range(rng.randint(0, 60))) for _ in range(50)]
+    rows = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, language int")
+    found = {r.gram: r for r in kneser_ney(count_grams(rows), folder(spark)).collect()}
+    code = lambda c: ord(c) if ord(c) < 128 else 128 + ord(c) % 896
+    levels = {5: Counter((i % 2, *map(code, t[k : k + 5])) for i, t in enumerate(texts) for k in range(len(t) - 4))}
+    for k in (4, 3, 2, 1):
+        levels[k] = Counter((g[0], *g[2:]) for g in levels[k + 1])
+
+    def discounts(level, language):
+        n = [max(1, sum(c == k for g, c in level.items() if g[0] == language)) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(0.9 * min(k, 3), max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+
+    taken = {(k, x): discounts(levels[k], x) for k in levels for x in (0, 1)}
+    followers = defaultdict(list)
+    for level in levels.values():
+        for g, n in level.items():
+            followers[g[:-1]].append(n)
+
+    def chance(g, less):
+        """The probability with `less` (0 or 1) occurrences of the gram left out."""
+        k = len(g) - 1
+        if not k:
+            return 1 / 1024
+        d, n, every = taken[k, g[0]], levels[k][g], followers[g[:-1]]
+        lower = chance((g[0], *g[2:]), less if n == 1 else 0)
+        if sum(every) == less:
+            return lower
+        given = sum(d[min(x, 3)] for x in every) - d[min(n, 3)] + d[min(n - less, 3)]
+        return (n - less - d[min(n - less, 3)] + given * lower) / (sum(every) - less)
+
+    assert len(found) == len(levels[5])
+    for g in levels[5]:
+        number = g[0]
+        for c in g[1:]:
+            number = number << 10 | c
+        assert found[number].p == pytest.approx(chance(g, 0)) and found[number].q == pytest.approx(max(1e-9, chance(g, 1)))
+
+
+def test_random_letters_of_another_alphabet_are_rejected(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("абвгдеиклмнорст") for _ in range(rng.randint(2, 8))) for _ in range(300)]
+    texts = [" ".join(rng.choice(words) for _ in range(200)) for _ in range(60)]
+    noise = " ".join("".join(rng.choice("абвгдеиклмнорст") for _ in range(rng.randint(2, 8))) for _ in range(200))  # made-up noise
+    docs = spark.createDataFrame([(i, t, "bg") for i, t in enumerate([*texts, noise, None])], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality_report(docs, folder(spark)).where("not kept").orderBy("doc_id").collect()] == [60, 61]
+    assert {r.doc_id for r in keep_good(docs, folder(spark)).collect()} == set(range(60))
+
+
 def test_labelled_documents(spark):
     base = data_dir("sf0.1")
     verdicts = quality_report(read_table(spark, base, "documents"), folder(spark)).where("not base_failed")
