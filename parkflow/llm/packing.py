@@ -43,42 +43,37 @@ def balance(sizes: list[int], windows: int) -> list[list[int]]:
 def pack(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     """Windows of at most `capacity` tokens that hold all items, as (item, start, length) pieces.
 
-    The number of windows is the least whose joint capacity is not exceeded. What differencing puts
-    into a window beyond its capacity is cut off and moves to windows with room.
+    Differencing starts with the fewest windows that could hold all items. While it fills one beyond its
+    capacity, the largest piece there is cut at the excess, the number of windows rises by one and half a
+    percent, and all pieces are dealt anew. The small pieces from the cuts even out the next deal, so few
+    windows are added.
     """
+    pieces = [(i, 0, size) for i, size in enumerate(sizes)]
     windows = -(-sum(sizes) // capacity)
-    out, over, free = [], [], []
-    for items in balance(sizes, windows):
-        pieces, room = [], capacity
-        for i in sorted(items, key=lambda i: -sizes[i]):
-            take = min(sizes[i], room)
-            if take:
-                pieces.append((i, 0, take))
-            if take < sizes[i]:
-                over.append((i, take, sizes[i] - take))
-            room -= take
-        out.append(pieces)
-        free.append(room)
-    out += [[] for _ in range(windows - len(out))]
-    free += [capacity] * (windows - len(free))
-    order = sorted(range(windows), key=lambda w: -free[w])
-    for i, start, length in sorted(over, key=lambda x: -x[2]):
-        while length:
-            w = order[0]
-            take = min(length, free[w])
-            out[w].append((i, start, take))
-            start, length, free[w] = start + take, length - take, free[w] - take
-            if not free[w]:
-                order.pop(0)
-    return [w for w in out if w]
+    while True:
+        dealt = [[pieces[k] for k in window] for window in balance([length for _, _, length in pieces], windows)]
+        pieces, full = [], True
+        for window in dealt:
+            excess = sum(length for _, _, length in window) - capacity
+            if excess > 0:
+                full = False
+                window.sort(key=lambda piece: piece[2])
+                # A window's largest piece may be smaller than the excess.
+                i, start, length = window.pop()
+                cut = max(0, length - excess)
+                window += [(i, at, n) for at, n in ((start, cut), (start + cut, length - cut)) if n]
+            pieces += window
+        if full:
+            return dealt
+        windows += 1 + windows // 200
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity: int = 1024, group: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack all texts, each with `end_id` behind it, into windows of `capacity` tokens.
 
     Whole windows are cut off long texts first. The rest of about `group` neighbouring documents of a
-    partition is balanced over the fewest windows that hold it, so less than one window per group is
-    padding, and nothing is shuffled. Returns one row per piece: doc_id, start and length in the
+    partition is balanced over as few windows as take it evenly, about one in a hundred more than its
+    tokens fill, and nothing is shuffled. Returns one row per piece: doc_id, start and length in the
     document, ids_crc32, doc_tokens, sequence_id (unique, not gapless), offset in the window, and the
     ids. A null or empty text is its end id alone; repeated rows are packed each.
     """

@@ -186,7 +186,14 @@ def test_balanced_windows():
     sizes = np.random.default_rng(3).integers(1, 1000, 500).tolist()
     sums = [sum(sizes[i] for i in w) for w in balance(sizes, 40)]
     assert sum(sums) == sum(sizes) and max(sums) - min(sums) < 20
-    assert len(pack(sizes, 1024)) == -(-sum(sizes) // 1024)
+
+
+@pytest.mark.parametrize("sizes", [[], [5], [1000] * 3, [600] * 300, [1023] * 50, list(range(1, 1024, 2)), [1] * 3000])
+def test_windows_hold_every_token_once(sizes):
+    windows = pack(sizes, 1024)
+    assert all(0 < sum(n for _, _, n in w) <= 1024 for w in windows)
+    assert sorted((i, t) for w in windows for i, start, n in w for t in range(start, start + n)) == [(i, t) for i, n in enumerate(sizes) for t in range(n)]
+    assert len(windows) <= 1.05 * sum(sizes) / 1024 + 2
 
 
 def test_quality(spark, rows, docs, empty):
