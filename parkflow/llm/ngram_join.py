@@ -41,7 +41,8 @@ def shingles(docs: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
         found, owner = window_hashes(words, size), rows_of(rows)
         whole = np.flatnonzero(owner[: len(found)] == owner[size - 1 :]) if len(found) else np.empty(0, np.int64)
         short = np.flatnonzero((n > 0) & (n < size))
-        found = np.concatenate([found[whole], [window_hashes(words[rows[i] : rows[i + 1]], int(n[i]))[0] ^ np.uint64(n[i]) for i in short]]).astype(np.uint64)
+        alone = np.array([window_hashes(words[rows[i] : rows[i + 1]], int(n[i]))[0] ^ np.uint64(n[i]) for i in short], np.uint64)
+        found = np.concatenate([found[whole], alone])
         owner = np.concatenate([owner[whole], short])
         order = np.lexsort((found, owner))
         found, owner = found[order], owner[order]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parkflow.llm.decontaminate import contamination_report, remove_benchmark_spans
 from parkflow.llm.lm_scoring import cross_entropy_difference
-from parkflow.llm.ngram_join import similar_components
+from parkflow.llm.ngram_join import shingles, similar_components
 from parkflow.llm.packing import balance, pack, pack_documents
 from parkflow.llm.quality import count_grams, keep_good, kneser_ney, quality_report
 from parkflow.llm.record_files import frame, id_checksums, read_token_files, unframe, write_token_files
@@ -137,6 +137,14 @@ def test_similar_components(spark, rows, docs, empty):
     assert similar_components(empty, folder(spark)).count() == 0
 
 
+def test_shingles_do_not_depend_on_the_other_documents():
+    # Made-up words; only the second table has a document of fewer words than a shingle.
+    text = " ".join(f"w{i}" for i in range(50))
+    alone, _ = shingles(pa.table({"text": [text]}), 5)
+    both, offsets = shingles(pa.table({"text": [text, "two words"]}), 5)
+    assert len(alone) == 46 and both[: offsets[1]].tolist() == alone.tolist()
+
+
 def test_token_counts(rows, docs):
     import sentencepiece
 
