@@ -2,9 +2,10 @@
 
 Each window of 50 bytes holds one anchor, the least-hashed 16 bytes in it, so equal windows share an
 anchor at the same place. A run of windows with one anchor is a segment of at most 84 bytes. Blocks of
-documents exchange 12 bytes per segment: most segments are new, or whole copies of an earlier one, which
-their 64-bit hashes tell. Only segments that share an anchor but differ are sent as text, and each text is sent once. The suffixes of
-one bucket of anchors at a time are then sorted, and neighbours with 50 equal bytes are repeats.
+documents exchange 16 bytes per segment: most segments are new, or whole copies of an earlier one, which
+their 64-bit hashes tell. A window reaches at least 17 bytes beyond its anchor on one side, so segments that differ
+can share one only if they agree that far on that side. Only these are sent as text, and each text is sent once. The
+suffixes of one bucket of anchors at a time are then sorted, and neighbours with 50 equal bytes are repeats.
 """
 
 from __future__ import annotations
@@ -65,8 +66,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def classify(owner: np.ndarray, anchor: np.ndarray, segment: np.ndarray) -> np.ndarray:
-    """1: a smaller owner has the same segment. 2: first owner of a segment whose anchor another owner has in another segment. Else 0."""
+def classify(owner: np.ndarray, anchor: np.ndarray, segment: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """1: a smaller owner has the same segment. 2: first owner of a segment that may share a window with another owner's other segment. Else 0.
+
+    sides: a column for the bytes before the anchor and one for those behind it, 0 where no window reaches that far.
+    """
     order = np.lexsort((owner, segment, anchor))
     a, s, o = anchor[order], segment[order], owner[order]
     if not len(a):
@@ -77,8 +81,19 @@ def classify(owner: np.ndarray, anchor: np.ndarray, segment: np.ndarray) -> np.n
     size_a = np.diff(np.append(at_a, len(a)))
     first = np.repeat(o[at_s], np.diff(np.append(at_s, len(a))))
     several = np.repeat((np.minimum.reduceat(o, at_a) != np.maximum.reduceat(o, at_a)) & (np.add.reduceat(new_s, at_a, dtype=np.int64) > 1), size_a)
-    out = np.empty(len(a), np.uint8)
-    out[order] = np.where(o > first, 1, np.where(several, 2, 0))
+    out = np.zeros(len(a), np.uint8)
+    out[order[o > first]] = 1
+    asked = order[several]
+    for side in sides.T:
+        own = asked[side[asked] > 0]
+        key = anchor[own].astype(np.uint64) << np.uint64(16) | side[own]
+        by_key = np.argsort(key)
+        own, key = own[by_key], key[by_key]
+        at = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        if len(at):
+            differ = [np.minimum.reduceat(x[own], at) != np.maximum.reduceat(x[own], at) for x in (owner, segment)]
+            near = own[np.repeat(differ[0] & differ[1], np.diff(np.append(at, len(own))))]
+            out[near[out[near] == 0]] = 2
     return out
 
 
@@ -108,6 +123,23 @@ def earlier_windows(owner: np.ndarray, windows: np.ndarray, text: np.ndarray, si
     return out
 
 
+def _sides(head: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """For each segment, hashes of half a window's other bytes before its anchor and behind it; 0 if none of its windows has them.
+
+    head: the eight bytes from each position on. first, last: where the segment's first and last window start.
+    """
+    half = (size - GRAM + 1) // 2
+    out = np.zeros((len(anchor), 2), np.uint16)
+    for side, reach, start in ((0, anchor - first, anchor - half), (1, last + size - anchor - GRAM, anchor + GRAM + half - 8)):
+        has = np.flatnonzero(reach >= half)
+        at, key = start[has], np.zeros(len(has), np.uint64)
+        for shift in range(0, half, 8):
+            key = (key ^ head[at - shift if side else at + shift]) * _A
+            key ^= key >> np.uint64(32)
+        out[has, side] = np.maximum(mix(key) >> np.uint64(48), np.uint64(1))
+    return out
+
+
 class Segments:
     """The segments of a block: where each run of windows with one anchor lies, and its hashes."""
 
@@ -137,10 +169,11 @@ class Segments:
                     for shift in [*range(0, size - 8, 8), size - 8]:
                         key = (key ^ head[edge + shift]) * _A
                         key ^= key >> np.uint64(32)
-                found.append((first + total, last - first + 1, mix(gram[at[new]]), mix(key + (last - first).astype(np.uint64))))
+                found.append((first + total, last - first + 1, mix(gram[at[new]]), mix(key + (last - first).astype(np.uint64)), _sides(head, at[new], first, last, size)))
             total += len(buf)
         self.size, self.text, self.rows = size, np.concatenate(parts), np.concatenate(rows)
-        self.first, self.windows, self.anchor, self.segment = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
+        none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty((0, 2), np.uint16))
+        self.first, self.windows, self.anchor, self.segment, self.sides = (np.concatenate(x) for x in zip(none, *found))
         order = np.lexsort((self.segment, self.anchor))
         a, s = self.anchor[order], self.segment[order]
         new = np.append(True, (a[1:] != a[:-1]) | (s[1:] != s[:-1])) if len(a) else np.empty(0, bool)
@@ -160,16 +193,17 @@ class ByteRules:
         self.size, self.buckets = size, buckets
 
     def ask_segments(self, docs, _):
-        """12 bytes per distinct segment: its whole hash, since one anchor can have very many segments, and half of the anchor's."""
+        """16 bytes per distinct segment: its whole hash, since one anchor can have very many segments, half of the anchor's, and its sides."""
         own = Segments(docs, self.size)
-        for bucket, a, s in deal(own.anchor[own.distinct], self.buckets, own.segment[own.distinct]):
-            yield bucket, s.tobytes() + a.astype(np.uint32).tobytes()
+        for bucket, a, s, sides in deal(own.anchor[own.distinct], self.buckets, own.segment[own.distinct], own.sides[own.distinct]):
+            yield bucket, s.tobytes() + a.astype(np.uint32).tobytes() + sides.tobytes()
 
     def judge_segments(self, blocks, payloads):
-        sizes = [len(p) // 12 for p in payloads]
+        sizes = [len(p) // 16 for p in payloads]
         segment = np.concatenate([np.frombuffer(p, np.uint64, n) for p, n in zip(payloads, sizes)])
         anchor = np.concatenate([np.frombuffer(p, np.uint32, n, 8 * n) for p, n in zip(payloads, sizes)])
-        found = classify(np.repeat(blocks, sizes), anchor, segment)
+        sides = np.concatenate([np.frombuffer(p, np.uint16, 2 * n, 12 * n) for p, n in zip(payloads, sizes)]).reshape(-1, 2)
+        found = classify(np.repeat(blocks, sizes), anchor, segment, sides)
         return [x.tobytes() if x.any() else None for x in np.split(found, np.cumsum(sizes)[:-1])]
 
     def codes(self, own: Segments, answers) -> np.ndarray:
@@ -201,7 +235,7 @@ class ByteRules:
         whole, mask = (code == 1)[own.number], mask[own.number]
         # The same questions among the documents of the block.
         owner = names[np.searchsorted(own.rows, own.first, "right") - 1]
-        local = classify(owner, own.anchor, own.segment)
+        local = classify(owner, own.anchor, own.segment, own.sides)
         whole |= local == 1
         sent = np.flatnonzero(local == 2)
         if len(sent):

@@ -109,6 +109,16 @@ def test_one_phrase_in_many_contexts_is_no_copy():
     assert len(found) == len(lines) and (found != 1).all()
 
 
+def test_a_short_phrase_in_many_contexts_is_not_compared():
+    # Made-up lines: one phrase of 24 bytes, with other digits on both sides.
+    rng = random.Random(3)
+    lines = [f"{rng.getrandbits(100):030} a phrase that they share {rng.getrandbits(100):030}" for _ in range(2000)]
+    rules = ByteRules(50, 1)
+    asked = [next(rules.ask_segments(pa.table({"text": part}), {}))[1] for part in (lines[:1000], lines[1000:])]
+    found = [x for x in rules.judge_segments([0, 1], asked) if x is not None]
+    assert sum(np.count_nonzero(np.frombuffer(x, np.uint8)) for x in found) < len(lines) // 10
+
+
 @pytest.mark.parametrize("letters", [1, 2, 200])
 def test_suffix_array(letters):
     text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
