@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +24,21 @@ def balance(sizes: list[int], windows: int) -> list[list[int]]:
     largest imbalance merge again and again: the fullest windows of one meet the emptiest of the
     other, and what all windows hold in common no longer counts. Returns the items of each window.
     """
-    heap = [(-size, i, [size], [[i]]) for i, size in enumerate(sizes)]
+    heap = [(-size, i, [(size, [i])]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, tie, a, a_items = heapq.heappop(heap)
-        _, _, b, b_items = heapq.heappop(heap)
+        _, tie, a = heapq.heappop(heap)
+        _, _, b = heapq.heappop(heap)
         shared = max(0, len(a) + len(b) - windows)
         alone, b_alone = len(a) - shared, len(b) - shared
         # Sizes fall, so the smallest of a meet the smallest of b in opposite order; the rest stay alone.
-        merged = [*zip(a[:alone], a_items), *zip(b[:b_alone], b_items)]
-        merged += [(x + y, i + j) for x, y, i, j in zip(a[alone:], reversed(b[b_alone:]), a_items[alone:], reversed(b_items[b_alone:]))]
-        merged.sort(key=lambda x: -x[0])
+        merged = a[:alone] + b[:b_alone] + [(x + y, i + j) for (x, i), (y, j) in zip(a[alone:], reversed(b[b_alone:]))]
+        merged.sort(key=itemgetter(0), reverse=True)
         least = merged[-1][0] if len(merged) == windows else 0
-        sums = [x - least for x, _ in merged]
-        heapq.heappush(heap, (-(sums[0]), tie, sums, [items for _, items in merged]))
-    return heap[0][3] if heap else []
+        if least:
+            merged = [(x - least, items) for x, items in merged]
+        heapq.heappush(heap, (-merged[0][0], tie, merged))
+    return [items for _, items in heap[0][2]] if heap else []
 
 
 def pack(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
