@@ -80,7 +80,12 @@ def grams(buf: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[
 
 def distinct_grams(texts: pa.ChunkedArray | pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct grams of all texts, and how often each occurs."""
-    found = [np.unique(grams(buf, offsets, languages[lo:hi])[0], return_counts=True) for lo, hi, buf, offsets in slices(texts, SLICE_BYTES)]
+    found = []
+    for lo, hi, buf, offsets in slices(texts, SLICE_BYTES):
+        found.append(np.unique(grams(buf, offsets, languages[lo:hi])[0], return_counts=True))
+        # Slices share most grams, so what is held stays near the number of distinct ones.
+        if sum(len(k) for k, _ in found[1:]) > max(GATHERED // 4, len(found[0][0])):
+            found = [merged(found)]
     return merged(found)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter, defaultdict
@@ -17,7 +18,7 @@ from parkflow.llm.decontaminate import contamination_report, remove_benchmark_sp
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import shingles, similar_components
 from parkflow.llm.packing import balance, pack, pack_documents
-from parkflow.llm.quality import count_grams, keep_good, kneser_ney, quality_report
+from parkflow.llm.quality import count_grams, distinct_grams, keep_good, kneser_ney, quality_report
 from parkflow.llm.record_files import frame, id_checksums, read_token_files, unframe, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import ByteRules, drop_repeated_bytes, remove_repeated_bytes, suffix_array
@@ -155,6 +156,18 @@ def test_shingles_do_not_depend_on_the_other_documents():
     assert len(alone) == 46 and both[: offsets[1]].tolist() == alone.tolist()
 
 
+def test_counting_grams_holds_only_distinct_ones():
+    # Made-up text of ten letters, which has at most 100,000 runs of five.
+    letters = np.random.default_rng(5).integers(97, 107, (48, 1 << 19)).astype(np.uint8)
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    tracemalloc.start()
+    keys, n = distinct_grams(texts, np.zeros(48, np.int64))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(keys) == 10**5 and n.sum() == 48 * ((1 << 19) - 4)
+    assert peak < 120 << 20
+
+
 def test_token_counts(rows, docs):
     import sentencepiece
 
