@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from parkflow.llm import suffix_dedup
 from parkflow.llm.decontaminate import contamination_report, remove_benchmark_spans
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import shingles, similar_components
@@ -120,6 +121,37 @@ def test_a_short_phrase_in_many_contexts_is_not_compared():
     assert sum(np.count_nonzero(np.frombuffer(x, np.uint8)) for x in found) < len(lines) // 10
 
 
+def test_a_common_line_before_other_texts_does_not_fill_one_suffix_array(monkeypatch):
+    # Made-up texts: one line, with other words behind it in each.
+    rng = random.Random(5)
+    texts = ["One made-up line that all of these texts begin with.\n" + " ".join(rng.choice(["red", "tin", "oak", "sun", "map", "ice"]) for _ in range(20)) for _ in range(4000)]
+    blocks, rules, sizes = [pa.table({"text": part}) for part in (texts[:2000], texts[2000:])], ByteRules(50, 64), []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text, depth: sizes.append(len(text)) or suffix_array(text, depth))
+
+    def exchange(questions, judge, answers):
+        asked, out = defaultdict(list), [{}, {}]
+        for i, block in enumerate(blocks):
+            for bucket, payload in questions(block, answers[i]):
+                asked[bucket].append((i, payload))
+        for bucket, rows in asked.items():
+            for (i, _), found in zip(rows, judge([i for i, _ in rows], [x for _, x in rows])):
+                if found is not None:
+                    out[i][bucket] = found
+        return out
+
+    codes = exchange(rules.ask_segments, rules.judge_segments, [{}, {}])
+    masks = exchange(rules.ask_texts, rules.judge_texts, codes)
+    assert 0 < max(sizes) < 10 * len(texts)
+    gone = rules.repeated(suffix_dedup.Segments(blocks[1], 50), np.arange(2000), codes[1], masks[1])
+    seen, want = {t[j : j + 50] for t in texts[:2000] for j in range(len(t) - 49)}, []
+    for t in texts[2000:]:
+        own = {t[j : j + 50] for j in range(len(t) - 49)}
+        hit = [j for j in range(len(t) - 49) if t[j : j + 50] in seen]
+        want += [any(j <= k < j + 50 for j in hit) for k in range(len(t))]
+        seen |= own
+    assert gone.tolist() == want
+
+
 @pytest.mark.parametrize("letters", [1, 2, 200])
 def test_suffix_array(letters):
     text = np.random.default_rng(letters).integers(0, letters, 700).astype(np.uint8)
