@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.llm.memory import then_release
+
 BLOCK_BYTES = 6 << 20
 
 
@@ -68,18 +70,21 @@ def ask(blocks: DataFrame, answers: DataFrame | None, questions: Callable, judge
         return _rows(rows)
 
     def first(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        return send(docs, {}, key[0].as_py())
+        return then_release(send, docs, {}, key[0].as_py())
 
     if answers is None:
         asked = blocks.groupBy("block").applyInArrow(first, ROW)
     else:
         asked = with_answers(blocks, answers, send, ROW)
 
-    def decide(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def reply(rows: pa.Table, bucket: int) -> pa.Table:
         rows = rows.sort_by("block")
         own = rows["block"].to_pylist()
         found = judge(own, [p.as_buffer() for p in rows["payload"]])
-        return _rows([(b, key[0].as_py(), p) for b, p in zip(own, found) if p is not None])
+        return _rows([(b, bucket, p) for b, p in zip(own, found) if p is not None])
+
+    def decide(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return then_release(reply, rows, key[0].as_py())
 
     return asked.groupBy("bucket").applyInArrow(decide, ROW)
 
@@ -88,7 +93,7 @@ def with_answers(blocks: DataFrame, answers: DataFrame, work: Callable, schema:
     """work(docs, answers by bucket, block) for every block that has documents."""
 
     def both(key: tuple[pa.Scalar, ...], docs: pa.Table, got: pa.Table) -> pa.Table:
-        return work(docs, dict(zip(got["bucket"].to_pylist(), (p.as_buffer() for p in got["payload"]))), key[0].as_py())
+        return then_release(work, docs, dict(zip(got["bucket"].to_pylist(), (p.as_buffer() for p in got["payload"]))), key[0].as_py())
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.llm.memory import releasing
 from parkflow.llm.text import ALPHANUMERIC, lower, slices, span_hashes, word_spans
 
 #: Bytes of test items in one automaton; more items make more automata, used one after another.
@@ -219,4 +220,4 @@ def remove_benchmark_spans(docs: DataFrame, items: DataFrame, size: int = 10, ma
                 batch = batch.set_column(batch.schema.get_field_index(text), batch.schema.field(text), pa.array(texts, batch.schema.field(text).type))
             yield batch.filter(pa.array(keep))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)

@@ -47,7 +47,7 @@ def _ranked(tokenizer_json: bytes):
 class TextEncoder:
     """Encodes slices of texts to ids; keeps up to `max_words` distinct words between slices."""
 
-    def __init__(self, tokenizer_json: bytes, max_words: int = 3_000_000):
+    def __init__(self, tokenizer_json: bytes, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())

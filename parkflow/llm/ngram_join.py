@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.blocks import ask, deal, flags, in_order, shared_keys, to_blocks, with_answers
+from parkflow.llm.memory import releasing
 from parkflow.llm.text import lower, mix, rows_of, slices, span_hashes, sums, window_hashes, word_spans
 from parkflow.operators.graph import components
 
@@ -159,7 +160,7 @@ def common_grams(sets: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["gram", "n"])
 
     least = sets.count() / COMMON
-    found = sets.select("tokens").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where((F.col("n") > least) & (F.col("n") > GROUP))
+    found = sets.select("tokens").mapInArrow(releasing(grams), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where((F.col("n") > least) & (F.col("n") > GROUP))
     return np.sort(np.array([row["gram"] for row in found.select("gram").collect()], np.int64).view(np.uint64))
 
 
@@ -210,7 +211,7 @@ def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int
 
     links = None
     for order in (("low", "low2", "id"), ("low2", "low", "id")):
-        near = sets.select("id", "tokens", *order[:2]).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long")
+        near = sets.select("id", "tokens", *order[:2]).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(releasing(neighbours), "a long, b long")
         links = near if links is None else links.unionByName(near)
     links = saved(links, "near")
     parts = components(links, f"{folder}/near-parts")
@@ -234,7 +235,7 @@ def similar_components(docs: DataFrame, folder: str, size: int = 5, percent: int
                                              names=["token", "needed", "group", "only", "id", "part"])
 
     tokens = (groups.join(sets.select("id", "tokens"), "id").select("group", "only", "id", "part", "tokens")
-              .mapInArrow(row_of_matrix, "token long, needed int, group long, only long, id long, part long"))
+              .mapInArrow(releasing(row_of_matrix), "token long, needed int, group long, only long, id long, part long"))
     matrix = tokens.select("token", F.col("group").alias("into"), F.col("only").alias("into_only")).distinct()
     hits = tokens.join(matrix, "token").where("into < group and (into_only is null or into_only != part)").groupBy("id", "into").agg(F.count("*").alias("hits"), F.min("needed").alias("needed"))
     asked = saved(hits.where("hits >= needed").select("id", "into"), "asked")

@@ -13,9 +13,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.llm.encoding import encoder
+from parkflow.llm.encoding import TextEncoder
+from parkflow.llm.memory import releasing
 from parkflow.llm.text import slices
 
+#: Small slices keep the encoder's arrays small.
+SLICE_BYTES = 1 << 20
+
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal items to `windows` windows of near-equal size (Karmarkar-Karp differencing).
@@ -80,7 +84,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer_json)
+        # It ends with the task, as its words would take memory from what runs next in this worker.
+        ids_of = TextEncoder(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 33
         names, texts = [], []
 
@@ -112,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity
         size = 0
         for batch in batches:
             kind = batch["doc_id"].type
-            for lo, hi, buf, offsets in slices(batch["text"]):
+            for lo, hi, buf, offsets in slices(batch["text"], SLICE_BYTES):
                 ids, at = ids_of.encode(buf, offsets)
                 names += batch["doc_id"][lo:hi].to_pylist()
                 texts += [np.append(ids[a:b], np.uint32(end_id)).astype("<u4") for a, b in zip(at[:-1], at[1:])]
@@ -126,4 +131,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in columns[1:-1]) + ", ids array<int>")
+        releasing(run), f"doc_id {kind}, " + ", ".join(f"{c} long" for c in columns[1:-1]) + ", ids array<int>")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.blocks import ROW, with_answers
+from parkflow.llm.memory import releasing, then_release
 from parkflow.llm.text import NOT_SPACE, covered, lower, mix, rows_of, slices, span_hashes, sums, window_hashes, window_starts, word_spans
 
 #: A gram is a language in 13 bits, then ORDER characters in BITS each: the first gram of a language is its number << 50.
@@ -112,7 +113,7 @@ def count_grams(rows: DataFrame) -> DataFrame:
         keys, n = merged(found)
         yield pa.RecordBatch.from_pydict({"gram": keys.astype(np.int64), "n": n})
 
-    return rows.select("text", "language").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return rows.select("text", "language").mapInArrow(releasing(run), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _without_first(order: int) -> F.Column:
@@ -182,7 +183,7 @@ def measure(docs: DataFrame, folder: str, doc_id: str, text: str, lang: str) ->
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(n)).cast("int"))
 
     def ask(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        keys, _ = distinct_grams(docs["text"], docs["language"].to_numpy())
+        keys, _ = then_release(distinct_grams, docs["text"], docs["language"].to_numpy())
         bucket = keys % np.uint64(buckets)
         asked = [(b, keys[bucket == b].tobytes()) for b in np.unique(bucket).tolist()]
         return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int32()), "bucket": pa.array([b for b, _ in asked], pa.int32()), "payload": pa.array([k for _, k in asked], pa.binary())})

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import tracemalloc
 import uuid
 import zlib
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from parkflow.llm import suffix_dedup
 from parkflow.llm.decontaminate import contamination_report, remove_benchmark_spans
+from parkflow.llm.encoding import TextEncoder
+from parkflow.llm.jobs import tokenizer_file
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import shingles, similar_components
 from parkflow.llm.packing import balance, pack, pack_documents
@@ -226,6 +230,37 @@ def test_token_files(spark, rows, docs):
         assert {r[0]: tuple(r[1:]) for r in id_checksums(read_token_files(spark, out, seed)).collect()} == want
 
 
+def test_finished_work_returns_its_memory(tmp_path):
+    # A process of its own, as earlier tests leave free memory behind. The last array lies above the others and keeps their memory from going by itself.
+    script = tmp_path / "work.py"
+    script.write_text("""
+import numpy as np
+from parkflow.llm.memory import releasing, then_release
+
+def held():
+    with open("/proc/self/smaps_rollup") as f:
+        return next(int(line.split()[1]) for line in f if line.startswith("Anonymous")) >> 10
+
+def arrays(*_):
+    return [np.ones(50_000, np.uint8) for _ in range(6000)][-1:]
+
+before, last = held(), then_release(arrays)
+print(held() - before)
+before, more = held(), list(releasing(arrays)(iter([])))
+print(held() - before)
+""")
+    out = subprocess.run([sys.executable, script], capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout
+    assert all(int(mb) < 100 for mb in out.split()) and len(out.split()) == 2
+
+
+def test_encoder_holds_a_bounded_number_of_words():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for start in range(0, 1_600_000, 200_000):
+        text = np.frombuffer(" ".join(map(str, range(start, start + 200_000))).encode(), np.uint8)
+        encoder.encode(text, np.array([0, len(text)]))
+    assert len(encoder.keys) <= 1_200_000
+
+
 def test_damaged_record():
     record = frame(b"payload")
     assert unframe(record) == b"payload"
