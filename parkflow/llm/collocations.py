@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkflow.llm.memory import then_release
 from parkflow.llm.text import lower, mix, ragged, rows_of, slices, span_hashes, window_hashes, word_spans
 
 SHARDS = 3
 BLOCK_BYTES = 12 << 20
+#: Small slices keep the arrays of all their phrases small.
+SLICE_BYTES = 1 << 20
 #: Blocks for each bucket of hashes, so that their exchange has few rows.
 BLOCKS_PER_BUCKET = 4
 
@@ -62,7 +65,7 @@ def read_phrases(docs: pa.Table, longest: int) -> Iterator[tuple[list[str], Phra
     langs = pa.chunked_array([pa.concat_arrays([c.cast(pa.string()) for c in docs["lang"].chunks])]).combine_chunks().dictionary_encode()
     names = langs.dictionary.to_pylist()
     salt = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], np.uint64)
-    for lo, hi, buf, offsets in slices(docs["text"]):
+    for lo, hi, buf, offsets in slices(docs["text"], SLICE_BYTES):
         yield names, Phrases(buf, offsets, langs.indices.to_numpy()[lo:hi], salt, longest)
 
 
@@ -76,42 +79,33 @@ def add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
 
 def different(docs: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The different phrase hashes of a block in order, and how often each occurs."""
-    found = [(np.empty(0, np.uint64), np.empty(0, np.int64)), *(np.unique(p.hash, return_counts=True) for _, p in read_phrases(docs, longest))]
-    keys, counts = (np.concatenate(column) for column in zip(*found))
-    order = np.argsort(keys)
-    return add_up(keys[order], counts[order])[:2]
-
-
-class Block:
-    """All phrases of a block: their different hashes in order, how often each occurs, and one place of each."""
-
-    def __init__(self, docs: pa.Table, longest: int):
-        self.names, self.parts, self.offsets, found = [], [], [0], [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
-        for self.names, part in read_phrases(docs, longest):
-            order = np.argsort(part.hash)
-            keys, counts, first = add_up(part.hash[order])
-            found.append((keys, counts, order[first] + self.offsets[-1]))
-            self.offsets.append(self.offsets[-1] + len(order))
-            part.hash = None
-            self.parts.append(part)
-        keys, counts, places = (np.concatenate(column) for column in zip(*found))
-        order = np.argsort(keys)
-        self.keys, self.counts, first = add_up(keys[order], counts[order])
-        self.places = places[order][first]
-
-    def counted(self, chosen: np.ndarray) -> pa.Table:
-        """lang, words, phrase and n of the chosen phrases, and with 0 words of all words of a language."""
-        places, counts, out = self.places[chosen], self.counts[chosen], [COUNTS.empty_table()]
-        for part, lo, hi in zip(self.parts, self.offsets, self.offsets[1:]):
-            own = np.flatnonzero((places >= lo) & (places < hi))
-            at = places[own] - lo
-            out.append(self._table(part.lang[part.first[at]], part.size[at], part.texts(at), counts[own]))
-            lang, n = np.unique(part.lang, return_counts=True)
-            out.append(self._table(lang, np.zeros(len(lang), np.int8), pa.array([""] * len(lang), pa.string()), n))
-        return pa.concat_tables(out)
-
-    def _table(self, lang: np.ndarray, size: np.ndarray, text: pa.Array, n: np.ndarray) -> pa.Table:
-        return pa.table([pa.array(self.names, pa.string()).take(pa.array(lang)), pa.array(size).cast(pa.int32()), text, pa.array(n, pa.int64())], schema=COUNTS)
+    every = np.concatenate([np.empty(0, np.uint64), *(part.hash for _, part in read_phrases(docs, longest))])
+    every.sort()
+    return add_up(every)[:2]
+
+
+def counted(docs: pa.Table, longest: int, chosen: np.ndarray) -> pa.Table:
+    """lang, words, phrase and n of a block's phrases with the chosen hashes, in order, and with 0 words of all words of a language.
+
+    Phrases are made anew for one run of rows after the other, so those that are not chosen take no memory for long.
+    """
+    counts, found, words = np.zeros(len(chosen), np.int64), [], [COUNTS.empty_table()]
+    for names, part in read_phrases(docs, longest):
+        order = np.argsort(part.hash)
+        keys, n, first = add_up(part.hash[order])
+        own = among(keys, chosen)
+        number, at = np.searchsorted(chosen, keys[own]), order[first[own]]
+        new = counts[number] == 0
+        counts[number] += n[own]
+        at = at[new]
+        found.append((number[new], names, part.lang[part.first[at]], part.size[at], part.texts(at)))
+        lang, n = np.unique(part.lang, return_counts=True)
+        words.append(_table(names, lang, np.zeros(len(lang), np.int8), pa.array([""] * len(lang), pa.string()), n))
+    return pa.concat_tables([*words, *(_table(*columns, counts[number]) for number, *columns in found)])
+
+
+def _table(names: list[str], lang: np.ndarray, size: np.ndarray, text: pa.Array, n: np.ndarray) -> pa.Table:
+    return pa.table([pa.array(names, pa.string()).take(pa.array(lang)), pa.array(size).cast(pa.int32()), text, pa.array(n, pa.int64())], schema=COUNTS)
 
 
 COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
@@ -161,14 +155,16 @@ def count_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     def count(_: tuple[pa.Scalar, ...], rows: pa.Table, answers: pa.Table) -> pa.Table:
         flags = dict(zip(answers["bucket"].to_pylist(), answers["frequent"]))
-        own = Block(rows, longest)
-        chosen = [np.unpackbits(np.frombuffer(flags[b].as_buffer(), np.uint8), count=hi - lo).astype(bool) for b, lo, hi in in_buckets(own.keys, buckets)]
-        return own.counted(np.flatnonzero(np.concatenate(chosen)) if chosen else np.empty(0, np.int64))
-
-    answers = (dealt.groupBy("block").applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
-               .groupBy("bucket").applyInArrow(mine, "block int, bucket int, frequent binary"))
-    counted = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(count, "lang string, words int, phrase string, n long")
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+        keys = different(rows, longest)[0]
+        chosen = [keys[lo:hi][np.unpackbits(np.frombuffer(flags[b].as_buffer(), np.uint8), count=hi - lo).astype(bool)] for b, lo, hi in in_buckets(keys, buckets)]
+        del keys
+        return counted(rows, longest, np.concatenate([np.empty(0, np.uint64), *chosen]))
+
+    answers = (dealt.groupBy("block").applyInArrow(lambda key, rows: then_release(ask, key, rows), "block int, bucket int, keys binary, counts binary")
+               .groupBy("bucket").applyInArrow(lambda key, rows: then_release(mine, key, rows), "block int, bucket int, frequent binary"))
+    found = dealt.groupBy("block").cogroup(answers.groupBy("block")) \
+        .applyInArrow(lambda key, rows, answers: then_release(count, key, rows, answers), "lang string, words int, phrase string, n long")
+    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def collocations(docs: DataFrame, folder: str, least: int = 10, longest: int = 3, top: int = 2000) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from parkflow.llm.collocations import collocations
+from parkflow.llm.collocations import collocations, counted, different
 from parkflow.llm.ngram_join import first_grams, least_hits, similar_components
 from parkflow.llm.sketch_dedup import near_duplicates
 from parkflow.llm.spelling import spelling_forms, words_with_slips
@@ -101,6 +103,22 @@ def test_collocations_are_scored_exactly(spark, docs, rows):
     assert len(found) > 40 and sorted(found) == sorted(want)
 
 
+def test_phrases_of_a_block_take_little_memory():
+    words = np.random.default_rng(5).integers(0, 300_000, 1_000_000).astype(str)
+    block = pa.table({"lang": ["en"] * 1000, "text": [" ".join(text) for text in np.split(words, 1000)]})
+
+    def traced(work, *args):
+        tracemalloc.start()
+        result, peak = work(*args), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return result, peak
+
+    (keys, n), peak = traced(different, block, 3)
+    assert n.sum() == 2_997_000 and peak < 45 * n.sum()
+    found, peak = traced(counted, block, 3, keys[n > 1])
+    assert sum(found["n"].to_pylist()) == n[n > 1].sum() + len(words) and peak < 45 * n.sum()
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicates_are_those_of_all_pairs(spark, docs, rows, percent):
     sets, parent = [], list(range(len(rows)))
