@@ -98,6 +98,24 @@ def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(number, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
 
 
+def packed(ordered: np.ndarray) -> bytes:
+    """Ordered grams in about 2.5 bytes each: how many there are, then their compressed differences, all first bytes before all second ones."""
+    steps = np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return len(ordered).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    """The grams that `packed` made smaller."""
+    n = packed_size(data)
+    steps = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def packed_size(data: pa.Buffer) -> int:
+    """How many grams `packed` put there."""
+    return int.from_bytes(data[:8].to_pybytes(), "little")
+
+
 def count_grams(rows: DataFrame) -> DataFrame:
     """gram and n over all rows of text and language; a task sends a gram once per GATHERED distinct ones."""
 
@@ -185,21 +203,22 @@ def measure(docs: DataFrame, folder: str, doc_id: str, text: str, lang: str) ->
     def ask(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         keys, _ = then_release(distinct_grams, docs["text"], docs["language"].to_numpy())
         bucket = keys % np.uint64(buckets)
-        asked = [(b, keys[bucket == b].tobytes()) for b in np.unique(bucket).tolist()]
+        asked = [(b, packed(keys[bucket == b])) for b in np.unique(bucket).tolist()]
         return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int32()), "bucket": pa.array([b for b, _ in asked], pa.int32()), "payload": pa.array([k for _, k in asked], pa.binary())})
 
     def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, model: pa.Table) -> pa.Table:
         known, losses = (model[c].combine_chunks().flatten().to_numpy() for c in ("grams", "losses"))
         found = []
         for payload in asked["payload"]:
-            at = np.searchsorted(known, np.frombuffer(payload.as_buffer(), np.int64))
+            at = np.searchsorted(known, unpacked(payload.as_buffer()).view(np.int64))
             found.append(payload.as_py() + losses[at].astype(np.uint8).tobytes())
         return asked.set_column(2, "payload", pa.array(found, pa.binary()))
 
     def judge(docs: pa.Table, answers: dict, _: int) -> pa.Table:
-        sizes = {b: len(p) // 9 for b, p in answers.items()}
-        keys = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(p, np.uint64, sizes[b]) for b, p in answers.items())])
-        losses = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(p, np.uint8, sizes[b], 8 * sizes[b]) for b, p in answers.items())])
+        # An answer repeats the question and adds one byte for each gram.
+        found = [(p, len(p) - packed_size(p)) for p in answers.values()]
+        keys = np.concatenate([np.empty(0, np.uint64), *(unpacked(p[:end]) for p, end in found)])
+        losses = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(p[end:], np.uint8) for p, end in found)])
         order = np.argsort(keys)
         keys, losses, languages, parts = keys[order], losses[order] * STEP, docs["language"].to_numpy(), []
         for lo, hi, buf, offsets in slices(docs["text"], SLICE_BYTES):

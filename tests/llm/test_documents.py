@@ -23,7 +23,7 @@ from parkflow.llm.jobs import tokenizer_file
 from parkflow.llm.lm_scoring import cross_entropy_difference
 from parkflow.llm.ngram_join import shingles, similar_components
 from parkflow.llm.packing import balance, pack, pack_documents
-from parkflow.llm.quality import count_grams, distinct_grams, keep_good, kneser_ney, quality_report
+from parkflow.llm.quality import count_grams, distinct_grams, keep_good, kneser_ney, packed, quality_report, unpacked
 from parkflow.llm.record_files import frame, id_checksums, read_token_files, unframe, write_token_files
 from parkflow.llm.substring_dedup import remove_repeated_passages
 from parkflow.llm.suffix_dedup import ByteRules, drop_repeated_bytes, remove_repeated_bytes, suffix_array
@@ -294,6 +294,14 @@ def test_windows_hold_every_token_once(sizes):
     assert len(windows) <= 1.05 * sum(sizes) / 1024 + 2
 
 
+def test_grams_travel_in_few_bytes(rows):
+    texts = pa.array([r[1] for r in rows])
+    grams, _ = distinct_grams(texts, np.arange(len(rows), dtype=np.int32) % 3)
+    for ordered in (grams, grams[::7], grams[:1], grams[:0], np.array([0, 1, 2**63 - 1], np.uint64)):
+        assert unpacked(pa.py_buffer(packed(ordered))).tolist() == ordered.tolist()
+    assert len(grams) > 1000 and len(packed(grams)) < 4 * len(grams)
+
+
 def test_quality(spark, rows, docs, empty):
     found = {r.doc_id: r for r in quality_report(docs, folder(spark)).collect()}
     for i, text, *_ in rows:
