Record history: compare record images before the shuffle

Symptom: record_history shuffled many times more than it reads: 82 MB for a change_event table of about 10 MB.
Evidence: The first of two shuffles carried both images of every event (63 MB), only to drop redeliveries; the second dealt the rows again by record.
Fix: The changed fields are found before the shuffle, and redeliveries are dropped within each record, so one shuffle and one sort serve both steps. Copies of an event agree in their record.
Effect: at 1 GB of input CPU 225 -> 249 s, shuffle 0.84 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 704 -> 573 s, shuffle 5.06 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 314 -> 256 s, shuffle 0.83 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 75 MB.

@@ -74,9 +74,12 @@ def has_shop_id() -> Column:
     return blank_as_null(after("shop_id")).isNotNull()
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Drop redeliveries: rows with the same event_id are copies."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop redeliveries: rows with the same event_id are copies.
+
+    Copies agree in the columns ``within`` too, so rows that are already partitioned by some of these stay where they are.
+    """
+    return events.dropDuplicates([*within, "event_id"])
 
 
 def of(events: DataFrame, entity: str, ops: Sequence[str], repeats: bool = False) -> DataFrame:

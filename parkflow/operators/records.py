@@ -15,13 +15,15 @@ def record_history(events: DataFrame) -> DataFrame:
     """Every version of every record: when it was valid and which fields really changed.
 
     Versions follow ``seq``. A late stamp never moves time backwards, and the fields are found by
-    comparing the images, since ``changed`` also lists fields that kept their value.
+    comparing the images, since ``changed`` also lists fields that kept their value. The images are
+    compared before the shuffle and stay out of it; redeliveries are dropped within each record.
     """
     order = Window.partitionBy("entity", "key").orderBy("seq", "event_id")
     names = F.array_union(*[F.coalesce(F.map_keys(image), F.array().cast("array<string>")) for image in ("before", "after")])
     differs = F.filter(names, lambda n: ~F.try_element_at("before", n).eqNullSafe(F.try_element_at("after", n)))
-    versions = distinct_events(events).select(
-        "event_id", "entity", "key", "seq", "op", F.array_sort(differs).alias("fields_changed"),
+    compared = events.select("event_id", "entity", "key", "seq", "op", "ts", F.array_sort(differs).alias("fields_changed"))
+    versions = distinct_events(compared.repartition("entity", "key"), ["entity", "key", "seq"]).select(
+        "event_id", "entity", "key", "seq", "op", "fields_changed",
         F.max("ts").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("valid_from"))
     last = F.lead("event_id").over(order).isNull()
     return versions.select("event_id", "entity", "key", "seq", "op", "valid_from",

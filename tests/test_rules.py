@@ -17,6 +17,7 @@ from parkflow.operators.conform import conform_order_lines
 from parkflow.operators.merge import upsert
 from parkflow.operators.orders import require_parent
 from parkflow.operators.reconcile import reconcile_multiset, reconcile_pairs
+from parkflow.operators.records import record_history
 from parkflow.operators.rollup import daily_rollup, weekly_rollup
 from parkflow.operators.visits import previous_visits
 from parkflow.sources.tables import SCHEMAS
@@ -24,6 +25,10 @@ from parkflow.sources.tables import SCHEMAS
 TS = dt.datetime(2024, 1, 1, 12, 0)
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def log_rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["change_log"])
 
@@ -223,3 +228,21 @@ def test_report_text_survives_a_csv_reader(spark):
 
     df = spark.createDataFrame([('  a "b", c ', "d")], "x string, y string")
     assert next(csv.reader([df.select(F.to_csv(F.struct("x", "y"), CSV_OPTIONS)).first()[0]])) == ['  a "b", c ', "d"]
+
+
+def test_record_history_shuffles_once_and_counts_redeliveries_once(spark):
+    def at(minute):
+        return dt.datetime(2024, 1, 1, 12, minute)
+
+    update = (2, "contact", 7, 2, at(1), "update", ["name"], {"name": "Ann", "city": None}, {"name": "ann", "phone": ""})
+    events = spark.createDataFrame([
+        (1, "contact", 7, 1, at(5), "create", [], None, {"name": "Ann"}), update, update,
+        (3, "contact", 7, 3, at(9), "delete", [], {"name": "ann"}, None),
+        (4, "stock", 7, 1, at(2), "create", [], None, None), (5, "stock", None, 1, at(3), "create", [], {}, {}),
+        (6, "stock", None, 1, at(4), "update", ["a"], {"a": "1"}, {"a": "1"}),
+    ], SCHEMAS["change_event"])
+    out = record_history(events)
+    assert shuffles(out) == 1
+    assert [tuple(r)[5:] for r in out.orderBy("event_id").collect()] == [
+        (at(5), at(5), False, ["name"]), (at(5), at(9), False, ["name", "phone"]), (at(9), None, False, ["name"]),
+        (at(2), None, True, []), (at(3), at(4), False, []), (at(4), None, True, [])]
