@@ -140,6 +140,30 @@ def _without_first(order: int) -> F.Column:
     return F.shiftleft(F.shiftright("gram", BITS * order), low).bitwiseOR(F.col("gram").bitwiseAND(F.lit((1 << low) - 1)))
 
 
+def probabilities(counts: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
+    """gram, p and q of one order of the model, given those of the next lower order.
+
+    Grams hardly compress, so each shuffle carries a gram's characters once; what follows from them is worked out after it.
+    """
+    rows = counts.withColumn("language", F.shiftright("gram", BITS * order))
+    # At most LANGUAGES rows.
+    discounts = rows.groupBy("language").agg(*[F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)]) \
+        .withColumn("y", F.expr("n1 / (n1 + 2 * n2)")) \
+        .selectExpr("language", "array(0D, greatest(0.1D, least(0.9D, 1 - 2 * y * n2 / n1)), greatest(0.1D, least(1.8D, 2 - 3 * y * n3 / n2)), greatest(0.1D, least(2.7D, 3 - 4 * y * n4 / n3))) as taken")
+    context = Window.partitionBy("context")
+    rows = rows.join(F.broadcast(discounts), "language") \
+        .selectExpr(f"shiftright(gram, {BITS}) as context", f"gram & {(1 << BITS) - 1} as last", "n", "taken[cast(least(n, 3) as int)] as d", "taken[cast(least(n - 1, 3) as int)] as e") \
+        .withColumns({"total": F.sum("n").over(context), "given": F.sum("d").over(context)}) \
+        .selectExpr(f"shiftleft(context, {BITS}) | last as gram", "n", "d", "e", "total", "given")
+    if lower is None:
+        rows = rows.withColumns({"lower_p": F.lit(1 / (1 << BITS)), "lower_q": F.lit(1 / (1 << BITS))})
+    else:
+        rows = rows.join(lower.selectExpr("gram as shorter", "p as lower_p", "q as lower_q"), _without_first(order) == F.col("shorter"))
+    return rows.withColumn("below", F.expr("if(n = 1, lower_q, lower_p)")).selectExpr(
+        "gram", "(n - d + given * lower_p) / total as p",
+        "greatest(1e-9D, if(total = 1, below, (n - 1 - e + (given - d + e) * below) / greatest(total - 1, 1))) as q")
+
+
 def kneser_ney(counts: DataFrame, folder: str) -> DataFrame:
     """gram and p, q of an interpolated modified Kneser-Ney model for every counted gram.
 
@@ -154,22 +178,8 @@ def kneser_ney(counts: DataFrame, folder: str) -> DataFrame:
     for order in range(ORDER, 1, -1):
         spark.read.parquet(f"{folder}/counts-{order}").groupBy(_without_first(order).alias("gram")).agg(F.count("*").alias("n")).write.parquet(f"{folder}/counts-{order - 1}")
     for order in range(1, ORDER + 1):
-        rows = spark.read.parquet(f"{folder}/counts-{order}").withColumn("language", F.shiftright("gram", BITS * order))
-        # At most LANGUAGES rows.
-        discounts = rows.groupBy("language").agg(*[F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)]) \
-            .withColumn("y", F.expr("n1 / (n1 + 2 * n2)")) \
-            .selectExpr("language", "array(0D, greatest(0.1D, least(0.9D, 1 - 2 * y * n2 / n1)), greatest(0.1D, least(1.8D, 2 - 3 * y * n3 / n2)), greatest(0.1D, least(2.7D, 3 - 4 * y * n4 / n3))) as taken")
-        context = Window.partitionBy("context")
-        rows = rows.join(F.broadcast(discounts), "language") \
-            .selectExpr("gram", "n", f"shiftright(gram, {BITS}) as context", "taken[cast(least(n, 3) as int)] as d", "taken[cast(least(n - 1, 3) as int)] as e") \
-            .withColumns({"total": F.sum("n").over(context), "given": F.sum("d").over(context), "shorter": _without_first(order)})
-        if order == 1:
-            rows = rows.withColumns({"lower_p": F.lit(1 / (1 << BITS)), "lower_q": F.lit(1 / (1 << BITS))})
-        else:
-            rows = rows.join(spark.read.parquet(f"{folder}/model-{order - 1}").selectExpr("gram as shorter", "p as lower_p", "q as lower_q"), "shorter")
-        rows.withColumn("below", F.expr("if(n = 1, lower_q, lower_p)")).selectExpr(
-            "gram", "(n - d + given * lower_p) / total as p",
-            "greatest(1e-9D, if(total = 1, below, (n - 1 - e + (given - d + e) * below) / greatest(total - 1, 1))) as q").write.parquet(f"{folder}/model-{order}")
+        lower = spark.read.parquet(f"{folder}/model-{order - 1}") if order > 1 else None
+        probabilities(spark.read.parquet(f"{folder}/counts-{order}"), lower, order).write.parquet(f"{folder}/model-{order}")
     return spark.read.parquet(f"{folder}/model-{ORDER}")
 
 
